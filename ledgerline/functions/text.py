@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # Characters treated as white space when trimming codes, numbers and bodies: the same set
 # Python's str.strip() removes (ASCII controls 09-0D and 1C-1F, space, NEL, NBSP and the
 # Unicode space separators).  Spark's trim() removes only the ASCII space.
-WHITESPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Product-name prefixes that make a charge recurring, tested on the upper-cased, untrimmed name.
@@ -24,7 +25,7 @@ DISCOUNT_WORD = "DESCONTO"
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space (Unicode aware)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(col: Column | str) -> Column:
