@@ -3,13 +3,14 @@
 Billing exports are fetched per company and month; a month may be fetched again later with
 restated lines, and a few rows land twice.  The *current* lines of a company-month are the rows
 of its newest fetch, each once.  A row is identified by (company_id, billing_month, fetched_at,
-seq): rows equal on those columns are copies, so deduplicating on them is deduplicating rows.
+seq): rows equal on those columns are copies, so ``distinct()`` over the row is the same as
+deduplicating on the key, and it plans as a hash aggregation (no sort).
 
 Plan shape: the newest fetch per company-month is a grouped ``max`` (partially aggregated on the
 map side, so it stays small even when one company dominates), joined back with a left-semi join.
 AQE broadcasts that small side when it is small enough and otherwise keeps a shuffle join with
-skew splitting.  The copy removal groups on the four key columns, which includes ``seq``, so no
-company-month lands whole in one task.
+skew splitting.  The copy removal hashes whole rows, ``seq`` included, so no company-month lands
+whole in one task.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ def current_billing(billing: DataFrame) -> DataFrame:
     """Rows of the newest fetch of each company-month, copies removed; all months kept."""
     latest = billing.groupBy(*MONTH_KEY).agg(F.max("fetched_at").alias("fetched_at"))
     return (billing.join(latest, MONTH_KEY + ["fetched_at"], "left_semi")
-            .dropDuplicates(ROW_KEY)
-            .select(*billing.columns))
+            .select(*billing.columns)
+            .distinct())
 
 
 def window_billing(billing: DataFrame, window: ReportWindow) -> DataFrame:
@@ -101,7 +102,7 @@ def late_restatements(billing: DataFrame) -> DataFrame:
     Totals are per fetch over its distinct rows, discounts included.  Two grouped aggregations,
     both partially aggregated: per fetch, then per company-month.
     """
-    per_fetch = (billing.dropDuplicates(ROW_KEY)
+    per_fetch = (billing.distinct()
                  .groupBy(*MONTH_KEY, "fetched_at")
                  .agg(F.count(F.lit(1)).alias("lines"),
                       F.sum(parse_number("amount")).cast("decimal(28,4)").alias("total")))
@@ -129,12 +130,9 @@ def billing_quality_report(billing: DataFrame) -> DataFrame:
     Counted over the current lines of all months, except ``n_repeated`` (copies beyond the first
     among all landed rows) and ``n_stale`` (distinct rows of fetches that are not the newest).
     """
-    rows = (billing.groupBy(*ROW_KEY)
-            .agg(F.count(F.lit(1)).alias("_copies"),
-                 F.any_value("amount").alias("amount"),
-                 F.any_value("lives").alias("lives"),
-                 F.any_value("product_name").alias("product_name"),
-                 F.any_value("product_code").alias("product_code")))
+    rows = (billing.select(*ROW_KEY, "amount", "lives", "product_name", "product_code")
+            .groupBy(*ROW_KEY, "amount", "lives", "product_name", "product_code")
+            .agg(F.count(F.lit(1)).alias("_copies")))
     latest = (rows.groupBy(*MONTH_KEY).agg(F.max("fetched_at").alias("fetched_at"))
               .withColumn("_current", F.lit(True)))
     flagged = rows.join(latest, MONTH_KEY + ["fetched_at"], "left")

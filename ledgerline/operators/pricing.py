@@ -3,7 +3,7 @@
 A company's rules come from one export.  A product may have several rules; only the one with the
 lowest ``seq`` decides its terms, even when a later rule differs.  Codes are compared exactly as
 stored, so a code with a leading space is a different product.  Rows equal on (company_id, seq)
-are copies.
+are copies, so ``distinct()`` removes them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def recurring_rule(price_per_life: str = "price_per_life", monthly_fee: str = "m
 
 def parsed_rules(prices: DataFrame) -> DataFrame:
     """Distinct rules with their four numbers parsed (unreadable, empty or null is 0)."""
-    return (prices.dropDuplicates(RULE_KEY)
+    return (prices.distinct()
             .select("company_id", "seq", "product_code", "unit_code",
                     parse_number("min_amount").alias("min_amount"),
                     parse_number("min_lives").alias("min_lives"),

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import billing as bl
 from ledgerline.operators import employees as emp
+from ledgerline.operators import exports as ex
 from ledgerline.operators import lines as ln
 from ledgerline.operators import overview as ov
 from ledgerline.operators import pricing as pr
 from ledgerline.operators import products as pd_
+from ledgerline.operators import refresh as rf
 from ledgerline.params import DEFAULT_WINDOW, ReportWindow
 from ledgerline.plans import present
+from ledgerline.sources import payloads as pl
 from ledgerline.sources import requests as rq
 from ledgerline.sources.tables import Tables
 
@@ -236,3 +239,68 @@ def billed_total_percentiles(spark: SparkSession, tables: str,
 
 def export_labels(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     return present.export_labels(ov.company_names(_billed(Tables(spark, tables), window)))
+
+
+# ---------------------------------------------------------------- export responses
+
+
+def _parsed(t: Tables) -> DataFrame:
+    return pl.parsed_responses(t.payloads())
+
+
+def unwrap_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    return pl.unwrap_payloads(Tables(spark, tables).payloads()).select(
+        "payload_id", "company_id", "dataset", "body", "kind")
+
+
+def parse_json_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    return pl.parse_json_payloads(Tables(spark, tables).payloads())
+
+
+def parse_csv_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    return pl.parse_csv_payloads(Tables(spark, tables).payloads())
+
+
+def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return pl.ingest_audit(Tables(spark, tables).payloads())
+
+
+def ingest_audit_totals(spark: SparkSession, tables: str) -> DataFrame:
+    return pl.ingest_audit_totals(pl.ingest_audit(Tables(spark, tables).payloads()))
+
+
+def export_retry_list(spark: SparkSession, tables: str) -> DataFrame:
+    return ex.export_retry_list(_parsed(Tables(spark, tables)))
+
+
+def missing_billing_exports(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    t = Tables(spark, tables)
+    spine = rq.month_spine(rq.company_scope(t.requests()), window)
+    return ex.missing_billing_exports(spine, t.billing(), _parsed(t))
+
+
+def conform_price_records(spark: SparkSession, tables: str) -> DataFrame:
+    return ex.conform_price_records(ex.dataset_records(_parsed(Tables(spark, tables)), "prices"))
+
+
+def stacked_billing_batches(spark: SparkSession, tables: str) -> DataFrame:
+    return ex.stacked_billing_batches(ex.dataset_records(_parsed(Tables(spark, tables)), "billing"))
+
+
+def export_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    return ex.typed_billing_records(ex.dataset_records(_parsed(Tables(spark, tables)), "billing"))
+
+
+def billing_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    t = Tables(spark, tables)
+    return rf.billing_upsert(t.billing(), _parsed(t))
+
+
+def price_rules_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    t = Tables(spark, tables)
+    return rf.price_rules_refresh(t.prices(), _parsed(t))
+
+
+def roster_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    t = Tables(spark, tables)
+    return rf.roster_refresh(t.roster(), _parsed(t))

@@ -148,8 +148,9 @@ def payload_records(parsed: DataFrame, kinds: tuple[str, ...] = (JSON, CSV)) ->
     """One row per record of each usable response of the given kinds.
 
     ``seq`` is the record's 1-based position and ``record`` maps each key as written to its text.
-    Responses are selected inside the exploded expression rather than by a filter, so the parse
-    is not repeated.
+    Responses are selected inside the exploded expression rather than by a filter, and the outer
+    form of ``posexplode`` is used (its empty rows are dropped after the generator), so the
+    optimizer infers no filter that would repeat the parse below the generator.
     """
     keep = [c for c in parsed.columns if c != "parsed"]
     p = F.col("parsed")
@@ -157,14 +158,16 @@ def payload_records(parsed: DataFrame, kinds: tuple[str, ...] = (JSON, CSV)) ->
     seq = (F.col("_pos") + 1).cast("long").alias("seq")
     parts = []
     if JSON in kinds:
-        parts.append(parsed.select(*keep, F.posexplode(F.when(ok & (p["kind"] == JSON), p["json"]))
+        parts.append(parsed.select(*keep, F.posexplode_outer(F.when(ok & (p["kind"] == JSON), p["json"]))
                                    .alias("_pos", "_m"))
+                     .filter(F.col("_pos").isNotNull())
                      .select(*keep, seq, _first_key_wins(F.map_entries("_m")).alias("record")))
     if CSV in kinds:
         header = F.transform(_csv_fields(F.element_at(p["lines"], 1)), lambda h: strip_ws(h))
         data = F.when(ok & (p["kind"] == CSV), p["data"])
         parts.append(parsed.select(*keep, header.alias("_header"), data.alias("_data"))
-                     .select(*keep, "_header", F.posexplode("_data").alias("_pos", "_line"))
+                     .select(*keep, "_header", F.posexplode_outer("_data").alias("_pos", "_line"))
+                .filter(F.col("_pos").isNotNull())
                      .select(*keep, seq, _csv_record(F.col("_line"), F.col("_header")).alias("record")))
     out = parts[0]
     for part in parts[1:]:
