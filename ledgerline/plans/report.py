@@ -51,15 +51,19 @@ class ContractReport:
 
 
 def analyze(billing: DataFrame, prices: DataFrame, roster: DataFrame, requests: DataFrame,
-            window: ReportWindow = DEFAULT_WINDOW) -> ContractReport:
+            window: ReportWindow = DEFAULT_WINDOW, checkpoint: bool = False) -> ContractReport:
     """Build every table of the report for the requested companies.
 
     Billing is narrowed to the requested companies with a left-semi join before any aggregation,
-    so only their lines are cleaned and summarized.
+    so only their lines are cleaned and summarized.  With ``checkpoint`` the cleaned lines are
+    written once to the shared checkpoint folder and every table reads them from there, instead
+    of each output repeating the scan and clean-up (and lineage stays short if executors are lost).
     """
     scope = rq.company_scope(requests)
     billing_in_scope = billing.join(scope.select("company_id"), "company_id", "left_semi")
     billed = bl.billed_lines(billing_in_scope, window)
+    if checkpoint:
+        billed = billed.checkpoint(eager=True)
     products = pd_.classified_products(billed, prices)
     recurring = pd_.recurring_products(products)
     one_offs = ln.one_off_charges(ln.with_charge_class(billed, prices))
@@ -100,8 +104,9 @@ def write_portfolio(overview: DataFrame, products: DataFrame, one_off_ledger: Da
     """Multi-company export: overview, all products, one-off ledger and history, one folder per
     company (``company_id=<code>``, leading zeros kept).
 
-    Rows are range-partitioned by company and their order before writing, so a very large
-    company is spread over several tasks, while each task still writes few company folders.
+    No repartition is added: every dataset leaves its last aggregation or join partitioned on
+    keys that start with ``company_id``, so each task holds few companies and writes few folders,
+    and a very large company stays spread over several tasks instead of being gathered into one.
     """
     datasets = {
         "overview": (overview, ["company_id"]),
@@ -114,7 +119,7 @@ def write_portfolio(overview: DataFrame, products: DataFrame, one_off_ledger: Da
     written = {}
     for name, (df, order) in datasets.items():
         out = f"{path.rstrip('/')}/{name}"
-        (df.repartitionByRange(*order).write.mode("overwrite").partitionBy("company_id").parquet(out))
+        df.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("company_id").parquet(out)
         written[name] = out
     return written
 
@@ -140,7 +145,8 @@ def contract_report(spark: SparkSession, tables: str, output: str | None = None,
     shared checkpoint folder.  Returns the written overview, read back, narrowed to name, total
     billed and headcount per analysed company.
     """
-    report = _report(spark, tables, window)
+    t = Tables(spark, tables)
+    report = analyze(t.billing(), t.prices(), t.roster(), t.requests(), window, checkpoint=True)
     out = output or new_run_folder(spark, "contract_report")
     paths = write_contract_tables(report, out)
     overview = spark.read.parquet(paths["overview"])
@@ -151,7 +157,7 @@ def portfolio_export(spark: SparkSession, tables: str, output: str | None = None
                      window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Write the multi-company export and return its products dataset, read back."""
     t = Tables(spark, tables)
-    billed = bl.billed_lines(t.billing(), window)
+    billed = bl.billed_lines(t.billing(), window).checkpoint(eager=True)
     products = pd_.classified_products(billed, t.prices())
     one_offs = ln.one_off_charges(ln.with_charge_class(billed, t.prices()))
     out = output or new_run_folder(spark, "portfolio_export")
@@ -184,7 +190,7 @@ def format_one_offs(spark: SparkSession, tables: str, window: ReportWindow = DEF
 def contract_statement(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The printable statement of every billed company."""
     t = Tables(spark, tables)
-    billed = bl.billed_lines(t.billing(), window)
+    billed = bl.billed_lines(t.billing(), window).checkpoint(eager=True)
     products = pd_.classified_products(billed, t.prices())
     overview = ov.contract_overview(billed, products, t.prices(), t.roster(), window)
     rows = present.format_products(products)

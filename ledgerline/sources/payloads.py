@@ -110,10 +110,25 @@ def unwrap_payloads(payloads: DataFrame) -> DataFrame:
         *payloads.columns, F.col("_s.body").alias("body"), F.col("_s.kind").alias("kind"))
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread responses over all cores when the scan yields fewer partitions than that.
+
+    One response body holds a whole month of a company's lines, so parsing costs far more than
+    moving the row; a round-robin repartition lets every core parse.  Inputs that already come in
+    enough partitions (or streams) are left as they are.
+    """
+    if payloads.isStreaming:
+        return payloads
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def parsed_responses(payloads: DataFrame) -> DataFrame:
     """Responses with ``parsed`` (see :func:`parse_response`), ``kind``, ``outcome`` and ``n_records``."""
     keep = [c for c in payloads.columns if c not in ("inline_text", "file_base64")]
-    return payloads.withColumn("parsed", parse_response()).select(
+    return spread(payloads).withColumn("parsed", parse_response()).select(
         *keep, "parsed", F.col("parsed.kind").alias("kind"), F.col("parsed.outcome").alias("outcome"),
         F.col("parsed.n_records").alias("n_records"))
 
@@ -121,12 +136,16 @@ def parsed_responses(payloads: DataFrame) -> DataFrame:
 def _first_key_wins(entries: Column, keys: Column | None = None) -> Column:
     """Map from key/value entries, keeping the first entry of each key.
 
-    ``keys`` is the entries' key array when the caller already has it as a column.
+    The entries and their key array are bound once (see :func:`let`), so the duplicate test is a
+    plain array lookup per entry.  ``keys`` is the key array when the caller already has it.
     """
-    if keys is None:
-        keys = F.transform(entries, lambda e: e["key"])
-    kept = F.filter(entries, lambda e, i: e["key"].isNotNull() & (F.array_position(keys, e["key"]) == i + 1))
-    return F.map_from_entries(kept)
+    def build(es: Column, ks: Column) -> Column:
+        kept = F.filter(es, lambda e, i: e["key"].isNotNull() & (F.array_position(ks, e["key"]) == i + 1))
+        return F.map_from_entries(kept)
+
+    if keys is not None:
+        return let(entries, lambda es: build(es, keys))
+    return let(entries, lambda es: let(F.transform(es, lambda e: e["key"]), lambda ks: build(es, ks)))
 
 
 def _csv_fields(line: Column) -> Column:
