@@ -3,8 +3,10 @@
 Billing exports are fetched per company and month; a month may be fetched again later with
 restated lines, and a few rows land twice.  The *current* lines of a company-month are the rows
 of its newest fetch, each once.  A row is identified by (company_id, billing_month, fetched_at,
-seq): rows equal on those columns are copies, so ``distinct()`` over the row is the same as
-deduplicating on the key, and it plans as a hash aggregation (no sort).
+seq): rows equal on those columns are copies, so ``distinct()`` over the key plus any other
+columns is the same as deduplicating rows, and it plans as a hash aggregation (no sort).  Jobs
+pass the columns they use, so the scan reads only those (``distinct`` would otherwise keep every
+column alive below it).
 
 Plan shape: the newest fetch per company-month is a grouped ``max`` (partially aggregated on the
 map side, so it stays small even when one company dominates), joined back with a left-semi join.
@@ -30,6 +32,8 @@ from ledgerline.params import ReportWindow
 
 MONTH_KEY = ["company_id", "billing_month"]
 ROW_KEY = ["company_id", "billing_month", "fetched_at", "seq"]
+# Columns the contract metrics read from a billed line, besides the row key.
+LINE_COLUMNS = ("company_name", "product_code", "product_name", "amount", "lives", "charge_date")
 
 
 def in_window(billing: DataFrame, window: ReportWindow) -> DataFrame:
@@ -37,21 +41,26 @@ def in_window(billing: DataFrame, window: ReportWindow) -> DataFrame:
     return billing.filter(F.col("billing_month").between(F.lit(window.first_month), F.lit(window.last_month)))
 
 
-def current_billing(billing: DataFrame) -> DataFrame:
-    """Rows of the newest fetch of each company-month, copies removed; all months kept."""
+def current_billing(billing: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Rows of the newest fetch of each company-month, copies removed; all months kept.
+
+    ``columns`` narrows the result to the row key plus those columns (default: all).
+    """
+    keep = [c for c in billing.columns if c in ROW_KEY or columns is None or c in columns]
     latest = billing.groupBy(*MONTH_KEY).agg(F.max("fetched_at").alias("fetched_at"))
-    return (billing.join(latest, MONTH_KEY + ["fetched_at"], "left_semi")
-            .select(*billing.columns)
+    return (billing.select(*keep)
+            .join(latest, MONTH_KEY + ["fetched_at"], "left_semi")
+            .select(*keep)
             .distinct())
 
 
-def window_billing(billing: DataFrame, window: ReportWindow) -> DataFrame:
+def window_billing(billing: DataFrame, window: ReportWindow, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Current lines whose billing month lies in the window of whole months.
 
     The month filter runs before the newest-fetch test; both are per company-month, so the result
     is the same and the scan reads only the window's months.
     """
-    return current_billing(in_window(billing, window))
+    return current_billing(in_window(billing, window), columns)
 
 
 def drop_discounts(lines: DataFrame) -> DataFrame:
@@ -61,21 +70,25 @@ def drop_discounts(lines: DataFrame) -> DataFrame:
 
 def with_numbers(lines: DataFrame) -> DataFrame:
     """Replace amount and lives text by their parsed decimal(18,4) values (unreadable is 0)."""
-    return (lines.withColumn("amount", parse_number("amount"))
-            .withColumn("lives", parse_number("lives")))
+    for c in ("amount", "lives"):
+        if c in lines.columns:
+            lines = lines.withColumn(c, parse_number(c))
+    return lines
 
 
-def billed_lines(billing: DataFrame, window: ReportWindow) -> DataFrame:
+def billed_lines(billing: DataFrame, window: ReportWindow, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """The lines every contract metric starts from.
 
-    Current lines in the window, discounts removed, amount and lives parsed.
+    Current lines in the window, discounts removed, amount and lives parsed.  ``columns`` lists
+    the line columns the caller uses (the product name is always read, for the discount test).
     """
-    return with_numbers(drop_discounts(window_billing(billing, window)))
+    needed = tuple(dict.fromkeys((*columns, "product_name")))
+    return with_numbers(drop_discounts(window_billing(billing, window, needed)))
 
 
 def parsed_billing_numbers(billing: DataFrame) -> DataFrame:
     """Current lines of all months with amount and lives read as numbers."""
-    cur = current_billing(billing)
+    cur = current_billing(billing, ("amount", "lives"))
     return cur.select("company_id", "billing_month", "seq",
                       parse_number("amount").alias("amount_value"),
                       parse_number("lives").alias("lives_value"))
@@ -89,7 +102,7 @@ def line_cost_per_life(billed: DataFrame) -> DataFrame:
 
 def monthly_billing_totals(billing: DataFrame) -> DataFrame:
     """Billed amount, line count and distinct product codes per company and month, all months."""
-    lines = with_numbers(drop_discounts(current_billing(billing)))
+    lines = with_numbers(drop_discounts(current_billing(billing, ("product_code", "product_name", "amount"))))
     return (lines.groupBy(*MONTH_KEY)
             .agg(F.sum("amount").cast("decimal(28,4)").alias("total"),
                  F.count(F.lit(1)).alias("n_lines"),
@@ -102,7 +115,7 @@ def late_restatements(billing: DataFrame) -> DataFrame:
     Totals are per fetch over its distinct rows, discounts included.  Two grouped aggregations,
     both partially aggregated: per fetch, then per company-month.
     """
-    per_fetch = (billing.distinct()
+    per_fetch = (billing.select(*ROW_KEY, "amount").distinct()
                  .groupBy(*MONTH_KEY, "fetched_at")
                  .agg(F.count(F.lit(1)).alias("lines"),
                       F.sum(parse_number("amount")).cast("decimal(28,4)").alias("total")))
@@ -159,7 +172,7 @@ QUARANTINE_REASONS = ("amount_unreadable", "amount_missing", "lives_unreadable",
 
 def quarantine_bad_lines(billing: DataFrame) -> DataFrame:
     """Current lines whose amount, lives or product identity cannot be trusted, one row per reason."""
-    cur = current_billing(billing)
+    cur = current_billing(billing, ("product_code", "product_name", "amount", "lives"))
     reasons = F.array_compact(F.array(
         F.when(~is_missing_text("amount") & ~is_readable_number("amount"), F.lit("amount_unreadable")),
         F.when(is_missing_text("amount"), F.lit("amount_missing")),

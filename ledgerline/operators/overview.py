@@ -69,8 +69,8 @@ def companies_without_billing(scope: DataFrame, billing: DataFrame, billed: Data
 
     ``has_discounts_only`` marks those whose current window lines are all discounts.
     """
-    with_lines = window_billing(billing, window).select("company_id").distinct() \
-        .withColumn("_has_lines", F.lit(True))
+    with_lines = (window_billing(billing, window, ()).select("company_id").distinct()
+                  .withColumn("_has_lines", F.lit(True)))
     return (scope.join(billed.select("company_id"), "company_id", "left_anti")
             .join(with_lines, "company_id", "left")
             .select("company_id", "seq",

@@ -23,6 +23,11 @@ from ledgerline.sources import payloads as pl
 from ledgerline.sources import requests as rq
 from ledgerline.sources.tables import Tables
 
+# Line columns each family of jobs reads (the row key is always kept).
+WINDOW_COLUMNS = ("product_code", "product_name", "amount", "lives", "charge_date")
+PRODUCT_COLUMNS = ("product_code", "product_name", "amount", "lives")
+CLASS_COLUMNS = ("product_code", "product_name", "amount", "charge_date")
+
 # ---------------------------------------------------------------- scope and landed billing
 
 
@@ -39,12 +44,12 @@ def current_billing_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def window_billing(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return bl.window_billing(Tables(spark, tables).billing(), window).select(
+    return bl.window_billing(Tables(spark, tables).billing(), window, WINDOW_COLUMNS).select(
         "company_id", "billing_month", "seq", "product_code", "product_name", "amount", "lives", "charge_date")
 
 
 def drop_discounts(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return bl.drop_discounts(bl.window_billing(Tables(spark, tables).billing(), window)).select(
+    return bl.drop_discounts(bl.window_billing(Tables(spark, tables).billing(), window, ("product_name", "amount"))).select(
         "company_id", "billing_month", "seq", "product_name", "amount")
 
 
@@ -53,7 +58,7 @@ def parsed_billing_numbers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def line_cost_per_life(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return bl.line_cost_per_life(bl.billed_lines(Tables(spark, tables).billing(), window))
+    return bl.line_cost_per_life(bl.billed_lines(Tables(spark, tables).billing(), window, ("amount", "lives")))
 
 
 def monthly_billing_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,25 +113,25 @@ def active_headcount(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 
-def _billed(t: Tables, window: ReportWindow) -> DataFrame:
-    return bl.billed_lines(t.billing(), window)
+def _billed(t: Tables, window: ReportWindow, columns: tuple[str, ...] = bl.LINE_COLUMNS) -> DataFrame:
+    return bl.billed_lines(t.billing(), window, columns)
 
 
 def _products(t: Tables, window: ReportWindow) -> DataFrame:
-    return pd_.classified_products(_billed(t, window), t.prices())
+    return pd_.classified_products(_billed(t, window, PRODUCT_COLUMNS), t.prices())
 
 
 def product_totals(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return pd_.product_totals(_billed(Tables(spark, tables), window))
+    return pd_.product_totals(_billed(Tables(spark, tables), window, PRODUCT_COLUMNS))
 
 
 def latest_product_state(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return pd_.latest_product_state(_billed(Tables(spark, tables), window))
+    return pd_.latest_product_state(_billed(Tables(spark, tables), window, PRODUCT_COLUMNS))
 
 
 def product_contract_terms(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return pd_.product_contract_terms(_billed(t, window), t.prices())
+    return pd_.product_contract_terms(_billed(t, window, PRODUCT_COLUMNS), t.prices())
 
 
 def recurring_products(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -154,17 +159,17 @@ def recurring_with_total(spark: SparkSession, tables: str, window: ReportWindow
 def recurring_cost_per_employee(spark: SparkSession, tables: str,
                                 window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    billed = _billed(t, window)
+    billed = _billed(t, window, PRODUCT_COLUMNS)
     return pd_.recurring_cost_per_employee(billed, pd_.classified_products(billed, t.prices()))
 
 
 def unmatched_products(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return pd_.unmatched_products(_billed(t, window), t.prices())
+    return pd_.unmatched_products(_billed(t, window, PRODUCT_COLUMNS), t.prices())
 
 
 def renamed_products(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return pd_.renamed_products(_billed(Tables(spark, tables), window))
+    return pd_.renamed_products(_billed(Tables(spark, tables), window, ("product_code", "product_name")))
 
 
 # ---------------------------------------------------------------- line classes
@@ -172,16 +177,16 @@ def renamed_products(spark: SparkSession, tables: str, window: ReportWindow = DE
 
 def classify_lines(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return ln.classify_lines(_billed(t, window), t.prices())
+    return ln.classify_lines(_billed(t, window, CLASS_COLUMNS), t.prices())
 
 
 def rule_recurring_lines(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return ln.rule_recurring_lines(_billed(t, window), t.prices())
+    return ln.rule_recurring_lines(_billed(t, window, ("product_code", "product_name")), t.prices())
 
 
 def _one_offs(t: Tables, window: ReportWindow) -> DataFrame:
-    return ln.one_off_charges(ln.with_charge_class(_billed(t, window), t.prices()))
+    return ln.one_off_charges(ln.with_charge_class(_billed(t, window, CLASS_COLUMNS), t.prices()))
 
 
 def one_off_charges(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -200,23 +205,23 @@ def one_off_ledger_dated(spark: SparkSession, tables: str, window: ReportWindow
 
 def class_totals(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return ln.class_totals(ln.with_charge_class(_billed(t, window), t.prices()))
+    return ln.class_totals(ln.with_charge_class(_billed(t, window, CLASS_COLUMNS), t.prices()))
 
 
 # ---------------------------------------------------------------- per-company figures
 
 
 def company_names(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return ov.company_names(_billed(Tables(spark, tables), window))
+    return ov.company_names(_billed(Tables(spark, tables), window, ("company_name",)))
 
 
 def total_billed(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return ov.total_billed(_billed(Tables(spark, tables), window))
+    return ov.total_billed(_billed(Tables(spark, tables), window, ("amount",)))
 
 
 def contract_overview(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    billed = _billed(t, window)
+    billed = _billed(t, window, ("company_name", *PRODUCT_COLUMNS))
     products = pd_.classified_products(billed, t.prices())
     return ov.contract_overview(billed, products, t.prices(), t.roster(), window)
 
@@ -224,21 +229,21 @@ def contract_overview(spark: SparkSession, tables: str, window: ReportWindow = D
 def companies_without_billing(spark: SparkSession, tables: str,
                               window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return ov.companies_without_billing(rq.company_scope(t.requests()), t.billing(), _billed(t, window), window)
+    return ov.companies_without_billing(rq.company_scope(t.requests()), t.billing(), _billed(t, window, ()), window)
 
 
 def run_manifest(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return ov.run_manifest(rq.company_scope(t.requests()), _billed(t, window))
+    return ov.run_manifest(rq.company_scope(t.requests()), _billed(t, window, ()))
 
 
 def billed_total_percentiles(spark: SparkSession, tables: str,
                              window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return ov.billed_total_percentiles(_billed(Tables(spark, tables), window))
+    return ov.billed_total_percentiles(_billed(Tables(spark, tables), window, ("amount",)))
 
 
 def export_labels(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return present.export_labels(ov.company_names(_billed(Tables(spark, tables), window)))
+    return present.export_labels(ov.company_names(_billed(Tables(spark, tables), window, ("company_name",))))
 
 
 # ---------------------------------------------------------------- export responses

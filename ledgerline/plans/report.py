@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import billing as bl
 from ledgerline.operators import lines as ln
@@ -17,7 +18,7 @@ from ledgerline.operators import overview as ov
 from ledgerline.operators import products as pd_
 from ledgerline.params import DEFAULT_WINDOW, ReportWindow
 from ledgerline.plans import present
-from ledgerline.session import new_run_folder
+from ledgerline.session import new_run_folder, stage
 from ledgerline.sources import requests as rq
 from ledgerline.sources.tables import Tables
 
@@ -51,19 +52,19 @@ class ContractReport:
 
 
 def analyze(billing: DataFrame, prices: DataFrame, roster: DataFrame, requests: DataFrame,
-            window: ReportWindow = DEFAULT_WINDOW, checkpoint: bool = False) -> ContractReport:
+            window: ReportWindow = DEFAULT_WINDOW, stage_lines: bool = False) -> ContractReport:
     """Build every table of the report for the requested companies.
 
     Billing is narrowed to the requested companies with a left-semi join before any aggregation,
-    so only their lines are cleaned and summarized.  With ``checkpoint`` the cleaned lines are
-    written once to the shared checkpoint folder and every table reads them from there, instead
-    of each output repeating the scan and clean-up (and lineage stays short if executors are lost).
+    so only their lines are cleaned and summarized.  With ``stage_lines`` the cleaned lines are
+    written once as a table in the shared checkpoint folder and every output reads them from
+    there, instead of each output repeating the scan and clean-up.
     """
     scope = rq.company_scope(requests)
     billing_in_scope = billing.join(scope.select("company_id"), "company_id", "left_semi")
     billed = bl.billed_lines(billing_in_scope, window)
-    if checkpoint:
-        billed = billed.checkpoint(eager=True)
+    if stage_lines:
+        billed = stage(billed, "billed_lines")
     products = pd_.classified_products(billed, prices)
     recurring = pd_.recurring_products(products)
     one_offs = ln.one_off_charges(ln.with_charge_class(billed, prices))
@@ -99,27 +100,33 @@ def write_contract_tables(report: ContractReport, path: str, fmt: str = "parquet
     return written
 
 
+# Lines per file of the line-level portfolio datasets.
+ROWS_PER_FILE = 1 << 20
+
+
 def write_portfolio(overview: DataFrame, products: DataFrame, one_off_ledger: DataFrame,
-                    billing_history: DataFrame, path: str) -> dict[str, str]:
+                    billing_history: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> dict[str, str]:
     """Multi-company export: overview, all products, one-off ledger and history, one folder per
     company (``company_id=<code>``, leading zeros kept).
 
-    No repartition is added: every dataset leaves its last aggregation or join partitioned on
-    keys that start with ``company_id``, so each task holds few companies and writes few folders,
-    and a very large company stays spread over several tasks instead of being gathered into one.
+    Per-company tables (overview, products: bounded by the contract catalogue) are hashed on the
+    company, so each company is written by one task as one file.  Line-level tables are hashed on
+    the company and a chunk of ``rows_per_file`` positions: a very large company is written by
+    several tasks, each holding at most one chunk of it, and every folder still gets few files.
     """
+    chunk = F.floor((F.col("position") - 1) / F.lit(rows_per_file))
     datasets = {
-        "overview": (overview, ["company_id"]),
+        "overview": (overview.repartition("company_id"), ["company_id"]),
         "products": (products.select(
-            *pd_.PRODUCT, "period_total", "latest_lives", "min_amount", "min_lives", "is_recurring"),
-            ["company_id", "product_code", "product_name"]),
-        "one_off_ledger": (one_off_ledger, ["company_id", "position"]),
-        "billing_history": (billing_history, ["company_id", "position"]),
+            *pd_.PRODUCT, "period_total", "latest_lives", "min_amount", "min_lives", "is_recurring")
+            .repartition("company_id"), ["product_code", "product_name"]),
+        "one_off_ledger": (one_off_ledger.repartition("company_id", chunk), ["position"]),
+        "billing_history": (billing_history.repartition("company_id", chunk), ["position"]),
     }
     written = {}
     for name, (df, order) in datasets.items():
         out = f"{path.rstrip('/')}/{name}"
-        df.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("company_id").parquet(out)
+        df.sortWithinPartitions("company_id", *order).write.mode("overwrite").partitionBy("company_id").parquet(out)
         written[name] = out
     return written
 
@@ -146,7 +153,7 @@ def contract_report(spark: SparkSession, tables: str, output: str | None = None,
     billed and headcount per analysed company.
     """
     t = Tables(spark, tables)
-    report = analyze(t.billing(), t.prices(), t.roster(), t.requests(), window, checkpoint=True)
+    report = analyze(t.billing(), t.prices(), t.roster(), t.requests(), window, stage_lines=True)
     out = output or new_run_folder(spark, "contract_report")
     paths = write_contract_tables(report, out)
     overview = spark.read.parquet(paths["overview"])
@@ -157,7 +164,7 @@ def portfolio_export(spark: SparkSession, tables: str, output: str | None = None
                      window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Write the multi-company export and return its products dataset, read back."""
     t = Tables(spark, tables)
-    billed = bl.billed_lines(t.billing(), window).checkpoint(eager=True)
+    billed = stage(bl.billed_lines(t.billing(), window), "billed_lines")
     products = pd_.classified_products(billed, t.prices())
     one_offs = ln.one_off_charges(ln.with_charge_class(billed, t.prices()))
     out = output or new_run_folder(spark, "portfolio_export")
@@ -190,7 +197,7 @@ def format_one_offs(spark: SparkSession, tables: str, window: ReportWindow = DEF
 def contract_statement(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The printable statement of every billed company."""
     t = Tables(spark, tables)
-    billed = bl.billed_lines(t.billing(), window).checkpoint(eager=True)
+    billed = stage(bl.billed_lines(t.billing(), window), "billed_lines")
     products = pd_.classified_products(billed, t.prices())
     overview = ov.contract_overview(billed, products, t.prices(), t.roster(), window)
     rows = present.format_products(products)

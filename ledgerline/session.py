@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  AQE re-plans joins from runtime sizes (a join side that turns out
 # small is broadcast, a large one stays a shuffle join) and splits skewed partitions, which matters
@@ -47,3 +47,16 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of the job ``name``."""
     return f"{shared_folder(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used where several outputs share one expensive input: each output then scans the staged table
+    (columnar, with pushdown) instead of recomputing it, and the lineage stops at the table, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
