@@ -17,7 +17,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import (
@@ -36,6 +36,23 @@ ROW_KEY = ["company_id", "billing_month", "fetched_at", "seq"]
 LINE_COLUMNS = ("company_name", "product_code", "product_name", "amount", "lives", "charge_date")
 
 
+# Lines per export are far below this bound; it packs (month, seq) into one sortable long.
+SEQ_BOUND = 1 << 40
+
+
+def line_order() -> Column:
+    """A long that sorts billed lines of a company by (billing_month, seq).
+
+    A fixed-width key keeps "first"/"latest" picks (``min_by``/``max_by``) in hash aggregation
+    instead of sort aggregation.  A ``seq`` outside [0, 2^40) stops the job instead of mis-sorting.
+    """
+    month_index = F.year("billing_month").cast("long") * 12 + F.month("billing_month") - 1
+    seq = F.col("seq")
+    checked = F.when((seq >= 0) & (seq < SEQ_BOUND), seq).otherwise(
+        F.raise_error(F.concat(F.lit("seq out of range for line ordering: "), seq.cast("string"))).cast("long"))
+    return month_index * F.lit(SEQ_BOUND) + checked
+
+
 def in_window(billing: DataFrame, window: ReportWindow) -> DataFrame:
     """Rows whose billing month lies in the window (literal bounds, pushed to the scan)."""
     return billing.filter(F.col("billing_month").between(F.lit(window.first_month), F.lit(window.last_month)))

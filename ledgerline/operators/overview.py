@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.billing import window_billing
+from ledgerline.operators.billing import line_order, window_billing
 from ledgerline.operators.employees import headcount_by_company
 from ledgerline.operators.pricing import contract_signing_date
 from ledgerline.operators.products import recurring_cost_per_employee
@@ -22,9 +22,15 @@ UNKNOWN_SIGNING_DATE = "Não encontrada"
 
 
 def company_names(billed: DataFrame) -> DataFrame:
-    """Legal name on each company's earliest billed line (by billing month, seq), as stored."""
-    first = F.min_by(F.col("company_name"), F.struct("billing_month", "seq"))
-    return (billed.groupBy("company_id").agg(first.alias("company_name"))
+    """Legal name on each company's earliest billed line (by billing month, seq), as stored.
+
+    The earliest line's position is a hash aggregation over a packed (month, seq) key; the name is
+    then taken from that one line by joining the lines with the per-company table (one row per
+    company, broadcast when small), so no company's lines are sorted or gathered.
+    """
+    lines = billed.select("company_id", "company_name", line_order().alias("_order"))
+    first = lines.groupBy("company_id").agg(F.min("_order").alias("_order"))
+    return (lines.join(first, ["company_id", "_order"], "left_semi")
             .select("company_id", F.coalesce("company_name", F.lit(UNKNOWN_NAME)).alias("company_name")))
 
 
@@ -71,7 +77,7 @@ def companies_without_billing(scope: DataFrame, billing: DataFrame, billed: Data
     """
     with_lines = (window_billing(billing, window, ()).select("company_id").distinct()
                   .withColumn("_has_lines", F.lit(True)))
-    return (scope.join(billed.select("company_id"), "company_id", "left_anti")
+    return (scope.join(billed.select("company_id").distinct(), "company_id", "left_anti")
             .join(with_lines, "company_id", "left")
             .select("company_id", "seq",
                     F.coalesce("_has_lines", F.lit(False)).alias("has_discounts_only")))

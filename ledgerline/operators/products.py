@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import cost_per_life
 from ledgerline.functions.text import recurring_by_name
+from ledgerline.operators.billing import line_order
 from ledgerline.operators.pricing import PRODUCT_KEY, first_price_rules, priced_companies
 
 PRODUCT = ["company_id", "product_code", "product_name"]
@@ -36,17 +37,19 @@ def product_totals(billed: DataFrame) -> DataFrame:
 
 
 def product_summary(billed: DataFrame) -> DataFrame:
-    """Period total, line count and the latest line's month, lives, amount and cost per life."""
-    latest = F.max_by(F.struct("billing_month", "lives", "amount"), F.struct("billing_month", "seq"))
-    agg = (product_lines(billed).groupBy(*PRODUCT)
+    """Period total, line count and the latest line's month, lives, amount and cost per life.
+
+    The latest line is picked with ``max_by`` on a packed (month, seq) long and fixed-width
+    values, so the whole summary is one hash aggregation with map-side partial aggregation.
+    """
+    agg = (product_lines(billed).withColumn("_order", line_order()).groupBy(*PRODUCT)
            .agg(F.sum("amount").cast("decimal(28,4)").alias("period_total"),
                 F.count(F.lit(1)).alias("n_lines"),
-                latest.alias("_l")))
-    return agg.select(*PRODUCT, "period_total", "n_lines",
-                      F.col("_l.billing_month").alias("latest_month"),
-                      F.col("_l.lives").alias("latest_lives"),
-                      F.col("_l.amount").alias("latest_amount"),
-                      cost_per_life("_l.amount", "_l.lives").alias("latest_cost_per_life"))
+                F.max("billing_month").alias("latest_month"),
+                F.max_by("lives", "_order").alias("latest_lives"),
+                F.max_by("amount", "_order").alias("latest_amount")))
+    return agg.select(*PRODUCT, "period_total", "n_lines", "latest_month", "latest_lives", "latest_amount",
+                      cost_per_life("latest_amount", "latest_lives").alias("latest_cost_per_life"))
 
 
 def latest_product_state(billed: DataFrame) -> DataFrame:
