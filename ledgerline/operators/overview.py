@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import is_discount_name, recurring_by_name
 from ledgerline.operators.billing import line_order, window_billing
 from ledgerline.operators.employees import headcount_by_company
-from ledgerline.operators.pricing import contract_signing_date
-from ledgerline.operators.products import recurring_cost_per_employee
+from ledgerline.operators.pricing import contract_signing_date, first_price_rules, recurring_rule_codes
 from ledgerline.params import ReportWindow
 
 # Shown when the legal name of a company is unknown.
@@ -48,39 +48,85 @@ def signing_dates(companies: DataFrame, prices: DataFrame) -> DataFrame:
             .select("company_id", F.coalesce("signed_on", F.lit(UNKNOWN_SIGNING_DATE)).alias("signed_on")))
 
 
-def contract_overview(billed: DataFrame, products: DataFrame, prices: DataFrame, roster: DataFrame,
-                      window: ReportWindow) -> DataFrame:
-    """One row per billed company: name, period, signing date, headcount and the two headline sums."""
-    names = company_names(billed)
-    totals = total_billed(billed).select("company_id", "total_billed")
-    rce = recurring_cost_per_employee(billed, products)
-    signed = signing_dates(names, prices)
+def company_figures(billed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per billed company: legal name of its first line, unrounded total and recurring cost sum.
+
+    The billed lines are read in a single pass: one hash aggregation at the grain (company,
+    product code, product name, legal name) keeps, per group, the total, the first and the latest
+    line (by a packed month/seq key) and that line's lives and amount.  Everything else is
+    computed from that small table in one chain -- products (with the first price rule's
+    recurring flag), then companies -- so the plan has no second scan of the lines.
+    ``_rce`` sums, over recurring products whose latest lives are positive, the latest
+    amount / lives rounded half-up to 8 places; it is null when there is none.
+    """
+    order = line_order()
+    groups = (billed.withColumn("_order", order)
+              .groupBy("company_id", "product_code", "product_name", "company_name")
+              .agg(F.sum("amount").alias("_total"),
+                   F.min("_order").alias("_first"),
+                   F.max("_order").alias("_last"),
+                   F.max_by("lives", "_order").alias("_lives"),
+                   F.max_by("amount", "_order").alias("_amount")))
+    rule_codes = recurring_rule_codes(first_price_rules(prices)).withColumn("_rule", F.lit(True))
+    products = (groups.groupBy("company_id", "product_code", "product_name")
+                .agg(F.sum("_total").alias("_total"),
+                     F.min("_first").alias("_first"),
+                     F.min_by("company_name", "_first").alias("_name"),
+                     F.max_by("_lives", "_last").alias("_lives"),
+                     F.max_by("_amount", "_last").alias("_amount"))
+                .join(rule_codes, ["company_id", "product_code"], "left"))
+    is_product = F.col("product_code").isNotNull() & F.col("product_name").isNotNull()
+    recurring = is_product & (recurring_by_name("product_name") | F.coalesce(F.col("_rule"), F.lit(False)))
+    ratio = F.when(recurring & (F.col("_lives") > 0), F.round(F.col("_amount") / F.col("_lives"), 8))
+    return (products.groupBy("company_id")
+            .agg(F.sum("_total").alias("_total"),
+                 F.sum(ratio).alias("_rce"),
+                 F.min_by("_name", "_first").alias("company_name")))
+
+
+def recurring_cost_per_employee(billed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per billed company, the sum of its recurring products' latest cost per life, rounded
+    half-even to cents; 0 when none.  A renamed product counts once per name."""
+    return company_figures(billed, prices).select(
+        "company_id", F.bround(F.coalesce(F.col("_rce"), F.lit(0)), 2).cast("decimal(28,2)")
+        .alias("recurring_cost_per_employee"))
+
+
+def contract_overview(billed: DataFrame, prices: DataFrame, roster: DataFrame, window: ReportWindow) -> DataFrame:
+    """One row per billed company: name, period, signing date, headcount and the two headline sums.
+
+    Built on :func:`company_figures` (one pass over the lines) joined with the signing date and
+    the headcount, both small per-company tables.
+    """
+    companies = company_figures(billed, prices)
+    signed = contract_signing_date(prices)
     heads = headcount_by_company(roster)
-    return (names.join(signed, "company_id", "left")
+    return (companies.join(signed, "company_id", "left")
             .join(heads, "company_id", "left")
-            .join(rce, "company_id", "left")
-            .join(totals, "company_id", "left")
-            .select("company_id", "company_name",
+            .select("company_id",
+                    F.coalesce("company_name", F.lit(UNKNOWN_NAME)).alias("company_name"),
                     F.lit(window.query_date).alias("query_date"),
                     F.lit(window.period).alias("period"),
                     F.lit(window.months).cast("int").alias("months"),
-                    "signed_on",
+                    F.coalesce("signed_on", F.lit(UNKNOWN_SIGNING_DATE)).alias("signed_on"),
                     F.coalesce("headcount", F.lit(0)).cast("long").alias("headcount"),
-                    "recurring_cost_per_employee", "total_billed"))
+                    F.bround(F.coalesce(F.col("_rce"), F.lit(0)), 2).cast("decimal(28,2)")
+                    .alias("recurring_cost_per_employee"),
+                    F.bround("_total", 2).cast("decimal(28,2)").alias("total_billed")))
 
 
-def companies_without_billing(scope: DataFrame, billing: DataFrame, billed: DataFrame,
-                              window: ReportWindow) -> DataFrame:
+def companies_without_billing(scope: DataFrame, billing: DataFrame, window: ReportWindow) -> DataFrame:
     """Requested companies with nothing to analyse: no billed line in the window.
 
-    ``has_discounts_only`` marks those whose current window lines are all discounts.
+    ``has_discounts_only`` marks those whose current window lines are all discounts.  One grouped
+    pass over the window's current lines counts all lines and non-discount lines per company.
     """
-    with_lines = (window_billing(billing, window, ()).select("company_id").distinct()
-                  .withColumn("_has_lines", F.lit(True)))
-    return (scope.join(billed.select("company_id").distinct(), "company_id", "left_anti")
-            .join(with_lines, "company_id", "left")
-            .select("company_id", "seq",
-                    F.coalesce("_has_lines", F.lit(False)).alias("has_discounts_only")))
+    counts = (window_billing(billing, window, ("product_name",))
+              .groupBy("company_id")
+              .agg(F.count(F.lit(1)).alias("_lines"), F.count_if(~is_discount_name("product_name")).alias("_billed")))
+    return (scope.join(counts, "company_id", "left")
+            .filter(F.coalesce(F.col("_billed"), F.lit(0)) == 0)
+            .select("company_id", "seq", F.coalesce(F.col("_lines") > 0, F.lit(False)).alias("has_discounts_only")))
 
 
 def run_manifest(scope: DataFrame, billed: DataFrame) -> DataFrame:

@@ -120,30 +120,26 @@ def recurring_totals(recurring: DataFrame) -> DataFrame:
 
 
 def recurring_with_total(recurring: DataFrame) -> DataFrame:
-    """The recurring products followed, per company, by a total row (``is_total`` true)."""
-    rows = recurring.select(*PRODUCT, F.lit(False).alias("is_total"), "period_total",
-                            "latest_lives", "latest_cost_per_life")
-    totals = recurring_totals(recurring).select(
-        "company_id", F.lit(TOTAL_ROW_CODE).alias("product_code"), F.lit(TOTAL_ROW_NAME).alias("product_name"),
-        F.lit(True).alias("is_total"), "period_total",
-        F.lit(None).cast("decimal(18,4)").alias("latest_lives"), "latest_cost_per_life")
-    return rows.unionByName(totals)
+    """The recurring products followed, per company, by a total row (``is_total`` true).
 
-
-def recurring_cost_per_employee(billed: DataFrame, products: DataFrame) -> DataFrame:
-    """Per billed company, the sum of its recurring products' latest cost per life.
-
-    Only products whose latest line has positive lives count; each ratio is rounded half-up to 8
-    places, the sum half-even to cents; 0 when none.  A renamed product counts once per name.
+    Product rows and total rows come from one GROUPING SETS aggregation over the product table:
+    the (company, code, name) set reproduces each product, the (company) set adds its total.
     """
-    ratio = F.round(F.col("latest_amount") / F.col("latest_lives"), 8)
-    sums = (products.filter(F.col("is_recurring") & (F.col("latest_lives") > 0))
-            .groupBy("company_id").agg(F.sum(ratio).alias("_s")))
-    companies = billed.select("company_id").distinct()
-    return (companies.join(sums, "company_id", "left")
-            .select("company_id",
-                    F.bround(F.coalesce(F.col("_s"), F.lit(0)), 2).cast("decimal(28,2)")
-                    .alias("recurring_cost_per_employee")))
+    cpl = F.col("latest_cost_per_life")
+    grouped = (recurring.groupingSets([PRODUCT, ["company_id"]], *PRODUCT)
+               .agg(F.grouping_id().alias("_g"),
+                    F.sum("period_total").cast("decimal(28,4)").alias("period_total"),
+                    F.max("latest_lives").alias("latest_lives"),
+                    F.sum(cpl).alias("_cpl"),
+                    F.coalesce(F.sum(F.when(F.col("latest_lives") > 0, cpl)), F.lit(0.0)).alias("_cpl_total")))
+    is_total = F.col("_g") > 0
+    return grouped.select(
+        "company_id",
+        F.when(is_total, F.lit(TOTAL_ROW_CODE)).otherwise(F.col("product_code")).alias("product_code"),
+        F.when(is_total, F.lit(TOTAL_ROW_NAME)).otherwise(F.col("product_name")).alias("product_name"),
+        is_total.alias("is_total"), "period_total",
+        F.when(is_total, F.lit(None)).otherwise(F.col("latest_lives")).cast("decimal(18,4)").alias("latest_lives"),
+        F.when(is_total, F.col("_cpl_total")).otherwise(F.col("_cpl")).alias("latest_cost_per_life"))
 
 
 def unmatched_products(billed: DataFrame, prices: DataFrame) -> DataFrame:

@@ -159,8 +159,7 @@ def recurring_with_total(spark: SparkSession, tables: str, window: ReportWindow
 def recurring_cost_per_employee(spark: SparkSession, tables: str,
                                 window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    billed = _billed(t, window, PRODUCT_COLUMNS)
-    return pd_.recurring_cost_per_employee(billed, pd_.classified_products(billed, t.prices()))
+    return ov.recurring_cost_per_employee(_billed(t, window, ("company_name", *PRODUCT_COLUMNS)), t.prices())
 
 
 def unmatched_products(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -222,14 +221,13 @@ def total_billed(spark: SparkSession, tables: str, window: ReportWindow = DEFAUL
 def contract_overview(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
     billed = _billed(t, window, ("company_name", *PRODUCT_COLUMNS))
-    products = pd_.classified_products(billed, t.prices())
-    return ov.contract_overview(billed, products, t.prices(), t.roster(), window)
+    return ov.contract_overview(billed, t.prices(), t.roster(), window)
 
 
 def companies_without_billing(spark: SparkSession, tables: str,
                               window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, tables)
-    return ov.companies_without_billing(rq.company_scope(t.requests()), t.billing(), _billed(t, window, ()), window)
+    return ov.companies_without_billing(rq.company_scope(t.requests()), t.billing(), window)
 
 
 def run_manifest(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:

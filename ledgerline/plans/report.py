@@ -73,13 +73,13 @@ def analyze(billing: DataFrame, prices: DataFrame, roster: DataFrame, requests:
         scope=scope,
         billed=billed,
         products=products,
-        overview=ov.contract_overview(billed, products, prices, roster, window),
+        overview=ov.contract_overview(billed, prices, roster, window),
         recurring_with_total=pd_.recurring_with_total(recurring),
         other_products=pd_.other_products(products).select(
             *pd_.PRODUCT, "period_total", "latest_lives", "latest_cost_per_life", "min_amount", "min_lives"),
         one_off_ledger=ln.one_off_ledger(one_offs),
         billing_history=bl.billing_history(billed),
-        companies_without_billing=ov.companies_without_billing(scope, billing_in_scope, billed, window),
+        companies_without_billing=ov.companies_without_billing(scope, billing_in_scope, window),
         run_manifest=ov.run_manifest(scope, billed),
     )
 
@@ -168,7 +168,7 @@ def portfolio_export(spark: SparkSession, tables: str, output: str | None = None
     products = pd_.classified_products(billed, t.prices())
     one_offs = ln.one_off_charges(ln.with_charge_class(billed, t.prices()))
     out = output or new_run_folder(spark, "portfolio_export")
-    paths = write_portfolio(ov.contract_overview(billed, products, t.prices(), t.roster(), window), products,
+    paths = write_portfolio(ov.contract_overview(billed, t.prices(), t.roster(), window), products,
                             ln.one_off_ledger(one_offs), bl.billing_history(billed), out)
     schema = ("product_code string, product_name string, period_total decimal(28,4), "
               "latest_lives decimal(18,4), min_amount decimal(18,4), min_lives decimal(18,4), "
@@ -199,7 +199,7 @@ def contract_statement(spark: SparkSession, tables: str, window: ReportWindow =
     t = Tables(spark, tables)
     billed = stage(bl.billed_lines(t.billing(), window), "billed_lines")
     products = pd_.classified_products(billed, t.prices())
-    overview = ov.contract_overview(billed, products, t.prices(), t.roster(), window)
+    overview = ov.contract_overview(billed, t.prices(), t.roster(), window)
     rows = present.format_products(products)
     ledger = ln.one_off_ledger(ln.one_off_charges(ln.with_charge_class(billed, t.prices())))
     return present.contract_statement(overview, rows, ledger)

@@ -16,8 +16,7 @@ def _overview(spark, billing):
     prices = spark.read.parquet(f"{ODD}/price_rules.parquet")
     roster = spark.read.parquet(f"{ODD}/employees_roster.parquet")
     billed = bl.billed_lines(billing, DEFAULT_WINDOW)
-    products = pd_.classified_products(billed, prices)
-    return sorted(ov.contract_overview(billed, products, prices, roster, DEFAULT_WINDOW).collect())
+    return sorted(ov.contract_overview(billed, prices, roster, DEFAULT_WINDOW).collect())
 
 
 def test_overview_ignores_row_order_and_partitioning(spark):
