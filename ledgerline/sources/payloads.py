@@ -163,35 +163,37 @@ def _csv_record(line: Column, header: Column) -> Column:
     return _first_key_wins(entries, header)
 
 
+def _record_maps(p: Column, kinds: tuple[str, ...]) -> Column:
+    """All records of one parsed response as an array of string maps (null when unusable).
+
+    JSON elements keep their keys as written; ``;`` lines are keyed by the response's trimmed
+    header, which is split once per response and bound for all of its lines.
+    """
+    ok = p["outcome"] == OK
+    json_maps = F.transform(p["json"], lambda m: _first_key_wins(F.map_entries(m)))
+    header = F.transform(_csv_fields(F.element_at(p["lines"], 1)), lambda h: strip_ws(h))
+    csv_maps = let(header, lambda hdr: F.transform(p["data"], lambda line: _csv_record(line, hdr)))
+    maps = F.lit(None).cast("array<map<string,string>>")
+    if CSV in kinds:
+        maps = F.when(ok & (p["kind"] == CSV), csv_maps).otherwise(maps)
+    if JSON in kinds:
+        maps = F.when(ok & (p["kind"] == JSON), json_maps).otherwise(maps)
+    return maps
+
+
 def payload_records(parsed: DataFrame, kinds: tuple[str, ...] = (JSON, CSV)) -> DataFrame:
     """One row per record of each usable response of the given kinds.
 
-    ``seq`` is the record's 1-based position and ``record`` maps each key as written to its text.
-    Responses are selected inside the exploded expression rather than by a filter, and the outer
-    form of ``posexplode`` is used (its empty rows are dropped after the generator), so the
-    optimizer infers no filter that would repeat the parse below the generator.
+    ``seq`` is the record's 1-based position and ``record`` maps each key to its text.  JSON and
+    ``;`` records come out of one generator over one parse.  Responses are selected inside the
+    exploded expression rather than by a filter, and the outer form of ``posexplode`` is used (its
+    empty rows are dropped after the generator), so the optimizer infers no filter that would
+    repeat the parse below the generator.
     """
     keep = [c for c in parsed.columns if c != "parsed"]
-    p = F.col("parsed")
-    ok = p["outcome"] == OK
-    seq = (F.col("_pos") + 1).cast("long").alias("seq")
-    parts = []
-    if JSON in kinds:
-        parts.append(parsed.select(*keep, F.posexplode_outer(F.when(ok & (p["kind"] == JSON), p["json"]))
-                                   .alias("_pos", "_m"))
-                     .filter(F.col("_pos").isNotNull())
-                     .select(*keep, seq, _first_key_wins(F.map_entries("_m")).alias("record")))
-    if CSV in kinds:
-        header = F.transform(_csv_fields(F.element_at(p["lines"], 1)), lambda h: strip_ws(h))
-        data = F.when(ok & (p["kind"] == CSV), p["data"])
-        parts.append(parsed.select(*keep, header.alias("_header"), data.alias("_data"))
-                     .select(*keep, "_header", F.posexplode_outer("_data").alias("_pos", "_line"))
-                .filter(F.col("_pos").isNotNull())
-                     .select(*keep, seq, _csv_record(F.col("_line"), F.col("_header")).alias("record")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return (parsed.select(*keep, F.posexplode_outer(_record_maps(F.col("parsed"), kinds)).alias("_pos", "record"))
+            .filter(F.col("_pos").isNotNull())
+            .select(*keep, (F.col("_pos") + 1).cast("long").alias("seq"), "record"))
 
 
 def parse_json_payloads(payloads: DataFrame) -> DataFrame:
