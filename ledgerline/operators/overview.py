@@ -21,6 +21,12 @@ UNKNOWN_NAME = "Não Identificada"
 UNKNOWN_SIGNING_DATE = "Não encontrada"
 
 
+def period_labels(window: ReportWindow) -> list:
+    """Query date ``dd/MM/yyyy``, period ``MM/yyyy a MM/yyyy`` and month count, as literal columns."""
+    return [F.lit(window.query_date).alias("query_date"), F.lit(window.period).alias("period"),
+            F.lit(window.months).cast("int").alias("months")]
+
+
 def company_names(billed: DataFrame) -> DataFrame:
     """Legal name on each company's earliest billed line (by billing month, seq), as stored.
 
@@ -105,9 +111,7 @@ def contract_overview(billed: DataFrame, prices: DataFrame, roster: DataFrame, w
             .join(heads, "company_id", "left")
             .select("company_id",
                     F.coalesce("company_name", F.lit(UNKNOWN_NAME)).alias("company_name"),
-                    F.lit(window.query_date).alias("query_date"),
-                    F.lit(window.period).alias("period"),
-                    F.lit(window.months).cast("int").alias("months"),
+                    *period_labels(window),
                     F.coalesce("signed_on", F.lit(UNKNOWN_SIGNING_DATE)).alias("signed_on"),
                     F.coalesce("headcount", F.lit(0)).cast("long").alias("headcount"),
                     F.bround(F.coalesce(F.col("_rce"), F.lit(0)), 2).cast("decimal(28,2)")

@@ -61,7 +61,9 @@ def analyze(billing: DataFrame, prices: DataFrame, roster: DataFrame, requests:
     there, instead of each output repeating the scan and clean-up.
     """
     scope = rq.company_scope(requests)
-    billing_in_scope = billing.join(scope.select("company_id"), "company_id", "left_semi")
+    billing_in_scope = rq.in_scope(billing, scope)
+    prices = rq.in_scope(prices, scope)
+    roster = rq.in_scope(roster, scope)
     billed = bl.billed_lines(billing_in_scope, window)
     if stage_lines:
         billed = stage(billed, "billed_lines")

@@ -38,3 +38,12 @@ def month_spine(companies: DataFrame, window: ReportWindow) -> DataFrame:
     months = F.sequence(F.lit(window.first_month), F.lit(window.last_month), F.expr("interval 1 month"))
     return (companies.select("company_id", F.explode(months).alias("billing_month"))
             .withColumn("month_end", F.last_day("billing_month")))
+
+
+def in_scope(df: DataFrame, scope: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose company is in ``scope``: a left-semi join on ``company_id``.
+
+    The scope has one row per requested company; AQE broadcasts it when it is small, so ``df`` is
+    filtered where it is read, before any aggregation, and keeps a shuffle join otherwise.
+    """
+    return df.join(scope.select("company_id"), "company_id", "left_semi")

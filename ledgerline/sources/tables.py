@@ -59,3 +59,12 @@ class Tables:
 
     def requests(self) -> DataFrame:
         return read_table(self.spark, self.folder, "requested_codes")
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack export batches by column name; columns missing from a batch become null and
+    duplicate rows stay."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

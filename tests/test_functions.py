@@ -74,3 +74,12 @@ def test_charge_classes(spark):
     assert got == [("1", None, "one_off"), ("1", "Taxa de mensalidade", "one_off"), ("1", " Mensalidade", "one_off"),
                    ("1", "Exames", "exam"), ("1", "MENSAGERIA x", "recurring"), ("1", "envio direto", "recurring"),
                    ("2", "Exames", "recurring")]
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from ledgerline.sources.tables import union_batches
+
+    a = spark.createDataFrame([("1", "x")], "company_id string, a string")
+    b = spark.createDataFrame([("2", "y"), ("2", "y")], "company_id string, b string")
+    got = sorted(tuple(r) for r in union_batches(a, b).select("company_id", "a", "b").collect())
+    assert got == [("1", "x", None), ("2", None, "y"), ("2", None, "y")]
