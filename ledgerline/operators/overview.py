@@ -30,13 +30,12 @@ def period_labels(window: ReportWindow) -> list:
 def company_names(billed: DataFrame) -> DataFrame:
     """Legal name on each company's earliest billed line (by billing month, seq), as stored.
 
-    The earliest line's position is a hash aggregation over a packed (month, seq) key; the name is
-    then taken from that one line by joining the lines with the per-company table (one row per
-    company, broadcast when small), so no company's lines are sorted or gathered.
+    One hash aggregation per (company, legal name) finds the earliest line of each name (packed
+    month/seq key); the pick among a company's few names runs on that small table.
     """
-    lines = billed.select("company_id", "company_name", line_order().alias("_order"))
-    first = lines.groupBy("company_id").agg(F.min("_order").alias("_order"))
-    return (lines.join(first, ["company_id", "_order"], "left_semi")
+    per_name = (billed.withColumn("_order", line_order())
+                .groupBy("company_id", "company_name").agg(F.min("_order").alias("_first")))
+    return (per_name.groupBy("company_id").agg(F.min_by("company_name", "_first").alias("company_name"))
             .select("company_id", F.coalesce("company_name", F.lit(UNKNOWN_NAME)).alias("company_name")))
 
 

@@ -33,28 +33,28 @@ def with_positions(df: DataFrame, by: Sequence[str], order: Sequence[tuple[str,
 
     ``order`` lists (column, "asc" | "desc") pairs; "desc" puts nulls last.  ``tiebreak`` must be
     an integer column that is unique within ``by`` + ``order`` and sorts ascending.
+
+    One shuffle of the input: rows are hashed on the block key, numbered and counted inside their
+    block; the one-row-per-block table (reusing that shuffle) gets running offsets per group and
+    is joined back on the same key.  Nullable sort keys are carried as (is-null, text) pairs so
+    the block key is never null and the join needs no null-safe rewrite.
     """
     by = list(by)
-    keys = [c for c, _ in order]
+    block_key = list(by)
     tagged = df.withColumn("_block", F.floor(F.col(tiebreak) / F.lit(block_rows)))
-    coarse = keys + ["_block"]
-
-    counts = tagged.groupBy(*by, *coarse).agg(F.count(F.lit(1)).alias("_n"))
+    for i, (c, _) in enumerate(order):
+        tagged = (tagged.withColumn(f"_z{i}", F.col(c).isNull())
+                  .withColumn(f"_k{i}", F.coalesce(F.col(c).cast("string"), F.lit(""))))
+        block_key += [f"_z{i}", f"_k{i}"]
+    block_key.append("_block")
+
+    in_block = Window.partitionBy(*block_key)
+    ranked = (tagged.withColumn("_rn", F.row_number().over(in_block.orderBy(F.col(tiebreak).asc())))
+              .withColumn("_n", F.count(F.lit(1)).over(in_block)))
+    blocks = ranked.filter(F.col("_rn") == 1).select(*block_key, *[c for c, _ in order], "_n")
     running = (Window.partitionBy(*by)
                .orderBy(*[_ordered(F.col(c), d) for c, d in order], F.col("_block").asc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*by, *coarse,
-                            F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-
-    within = Window.partitionBy(*by, *coarse).orderBy(F.col(tiebreak).asc())
-    ranked = tagged.withColumn("_rn", F.row_number().over(within))
-
-    o = offsets.alias("_o")
-    r = ranked.alias("_r")
-    cond = None
-    for c in by + coarse:
-        term = F.col(f"_r.{c}").eqNullSafe(F.col(f"_o.{c}"))
-        cond = term if cond is None else cond & term
-    joined = r.join(o, cond, "inner")
-    cols = [F.col(f"_r.{c}") for c in df.columns]
-    return joined.select(*cols, (F.col("_o._offset") + F.col("_r._rn")).cast("long").alias(out))
+    offsets = blocks.select(*block_key, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    joined = ranked.join(offsets, block_key, "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias(out))
