@@ -61,3 +61,29 @@ def test_window_is_whole_months(spark):
     billing = spark.read.parquet(f"{ODD}/billing_lines.parquet")
     months = {r[0] for r in bl.window_billing(billing, DEFAULT_WINDOW).select("billing_month").distinct().collect()}
     assert months and all(dt.date(2025, 4, 1) <= m <= dt.date(2025, 9, 1) for m in months)
+
+
+def test_one_company_never_affects_another(spark):
+    billing = spark.read.parquet(f"{ODD}/billing_lines.parquet")
+    companies = [r[0] for r in billing.select("company_id").distinct().orderBy("company_id").collect()]
+    half = companies[::2]
+    full = {r.company_id: r for r in _overview(spark, billing)}
+    part = {r.company_id: r for r in _overview(spark, billing.filter(F.col("company_id").isin(half)))}
+    assert part and all(full[c] == row for c, row in part.items())
+
+
+def test_percentiles_within_rank_error(spark):
+    import duckdb
+    from ledgerline.plans import jobs
+    from ledgerline.operators.reference_sql import BILLED_CTE
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW billing_lines AS SELECT * FROM read_parquet('{ODD}/billing_lines.parquet')")
+    totals = sorted(v for (v,) in con.sql(
+        f"WITH {BILLED_CTE} SELECT CAST(sum(amount) AS DECIMAL(28,4)) FROM billed GROUP BY company_id").fetchall())
+    n = len(totals)
+    for row in jobs.billed_total_percentiles(spark, ODD).collect():
+        assert row.n_companies == n
+        ranks = [i + 1 for i, v in enumerate(totals) if v == row.value]
+        # Allowed rank error: 1% of n, plus half a rank because q*n may fall between two ranks.
+        assert ranks and min(abs(r - row.q * n) for r in ranks) <= 0.01 * n + 0.5
