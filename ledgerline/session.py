@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job relies on.  AQE re-plans joins from runtime sizes (a join side that turns out
 # small is broadcast, a large one stays a shuffle join) and splits skewed partitions, which matters
 # because one company may hold a large share of all billing lines.
+#
+# On a large cluster also size ``spark.sql.shuffle.partitions`` so that the largest shuffle (the
+# billing lines' copy removal) gets partitions of a few hundred MB: AQE then merges small ones
+# (to the advisory size below) and splits skewed ones, but it never raises the initial count.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

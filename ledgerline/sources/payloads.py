@@ -114,12 +114,13 @@ def spread(payloads: DataFrame) -> DataFrame:
     """Spread responses over all cores when the scan yields fewer partitions than that.
 
     One response body holds a whole month of a company's lines, so parsing costs far more than
-    moving the row; a round-robin repartition lets every core parse.  Inputs that already come in
-    enough partitions (or streams) are left as they are.
+    moving the row; a round-robin repartition lets every core parse.  Batch inputs that already
+    come in enough partitions are left as they are; a stream's micro-batch holds as many
+    partitions as new files, so streams are always spread.
     """
-    if payloads.isStreaming:
-        return payloads
     cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.isStreaming:
+        return payloads.repartition(cores)
     if payloads.rdd.getNumPartitions() < cores:
         return payloads.repartition(cores)
     return payloads
