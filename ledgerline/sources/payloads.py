@@ -118,11 +118,12 @@ def spread(payloads: DataFrame) -> DataFrame:
     come in enough partitions are left as they are; a stream's micro-batch holds as many
     partitions as new files, so streams are always spread.
     """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.isStreaming:
-        return payloads.repartition(cores)
-    if payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores)
+    try:
+        cores = payloads.sparkSession.sparkContext.defaultParallelism
+        if payloads.isStreaming or payloads.rdd.getNumPartitions() < cores:
+            return payloads.repartition(cores)
+    except (AttributeError, NotImplementedError, RuntimeError):
+        pass
     return payloads
 
 
