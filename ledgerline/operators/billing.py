@@ -208,8 +208,3 @@ def billing_history(billed: DataFrame) -> DataFrame:
     ranked = with_positions(lines, by=["company_id"], order=[("billing_month", "asc")], tiebreak="seq")
     return ranked.select("company_id", "position", "billing_month", "seq", "product_code", "product_name",
                          "charge_date", "amount", "lives", "cost_per_life")
-
-
-def company_month_keys(billing: DataFrame) -> DataFrame:
-    """Distinct (company_id, billing_month) pairs that have landed rows."""
-    return billing.select(*MONTH_KEY).distinct()
