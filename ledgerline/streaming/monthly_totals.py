@@ -30,10 +30,18 @@ CHANGES_SCHEMA = ("company_id string, billing_month date, fetched_at timestamp,
                   "n_lines bigint, batch_id bigint")
 
 
-def fetch_totals(lines: DataFrame) -> DataFrame:
-    """Running totals per (company, month, fetch) of a (streaming) line source, copies removed."""
+def fetch_totals(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Running totals per (company, month, fetch) of a (streaming) line source, copies removed.
+
+    With ``watermark`` (e.g. ``"90 days"``) rows of fetches older than the newest fetch seen minus
+    that delay are dropped and the copy-removal and aggregation state for them is released, which
+    bounds the state; without it every fetch is kept, exactly.
+    """
     billed = ~is_discount_name("product_name")
-    return (lines.select(*ROW_KEY, "product_name", "amount").dropDuplicates(ROW_KEY)
+    rows = lines.select(*ROW_KEY, "product_name", "amount")
+    if watermark:
+        rows = rows.withWatermark("fetched_at", watermark)
+    return (rows.dropDuplicates(ROW_KEY)
             .groupBy("company_id", "billing_month", "fetched_at")
             .agg(F.coalesce(F.sum(F.when(billed, parse_number("amount"))), F.lit(0)).cast("decimal(28,4)")
                  .alias("total"),
@@ -48,9 +56,9 @@ def _write_changes(folder: str):
 
 
 def start_monthly_totals(lines: DataFrame, folder: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, watermark: str | None = None) -> StreamingQuery:
     """Start maintaining fetch totals from a billing line stream into ``folder``."""
-    writer = (fetch_totals(lines).writeStream.outputMode("update")
+    writer = (fetch_totals(lines, watermark).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(_write_changes(folder)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

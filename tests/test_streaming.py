@@ -62,3 +62,20 @@ def test_monthly_totals_stream_survives_restart(spark, workdir):
     batch = bl.monthly_billing_totals(spark.read.parquet(f"{ODD}/billing_lines.parquet"))
     assert _rows(got, ["company_id", "billing_month", "total", "n_lines"]) == \
         _rows(batch, ["company_id", "billing_month", "total", "n_lines"])
+
+
+def test_monthly_totals_with_generous_watermark(spark, workdir):
+    """A watermark longer than any restatement delay bounds state without changing results."""
+    staging, source = f"{workdir}/staging", f"{workdir}/source"
+    files = _split_table(f"{ODD}/billing_lines.parquet", staging, 3, seed=5)
+    os.makedirs(source)
+    folder, ckpt = f"{workdir}/totals", f"{workdir}/ckpt"
+    for f in files:
+        os.rename(f, os.path.join(source, os.path.basename(f)))
+    q = mt.start_monthly_totals(mt.read_billing_stream(spark, source, max_files_per_trigger=1), folder, ckpt,
+                                watermark="3650 days")
+    q.awaitTermination()
+    got = mt.current_monthly_totals(spark, folder)
+    batch = bl.monthly_billing_totals(spark.read.parquet(f"{ODD}/billing_lines.parquet"))
+    assert _rows(got, ["company_id", "billing_month", "total", "n_lines"]) == \
+        _rows(batch, ["company_id", "billing_month", "total", "n_lines"])
