@@ -388,3 +388,12 @@ SELECT n.company_id, n.company_name,
          AS total_billed,
        CAST(coalesce(h.n, 0) AS BIGINT) AS headcount
 FROM names n JOIN scope s USING (company_id) LEFT JOIN heads h USING (company_id)"""
+
+PORTFOLIO_EXPORT_SQL = f"""WITH {PRODUCTS_CTE}
+SELECT company_id, product_code, product_name, period_total, latest_lives, min_amount, min_lives, is_recurring
+FROM products"""
+
+STREAMING_MONTHLY_TOTALS_SQL = f"""WITH {CURRENT_CTE}
+SELECT company_id, billing_month, max(fetched_at) AS fetched_at,
+       CAST(sum({_num('amount')}) AS DECIMAL(28,4)) AS total, count(*) AS n_lines
+FROM cur WHERE NOT {_DISCOUNT} GROUP BY company_id, billing_month"""

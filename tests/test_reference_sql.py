@@ -6,12 +6,16 @@ from oracle import check_job
 
 from ledgerline.operators import reference_sql
 from ledgerline.plans import jobs, report
+from ledgerline.streaming import monthly_totals
 
 NAMES = sorted(n[:-4].lower() for n in dir(reference_sql) if n.endswith("_SQL"))
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(report, name)
+    for module in (jobs, report, monthly_totals):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.001", "odd"])
