@@ -103,6 +103,9 @@ def contract_signing_date(prices: DataFrame) -> DataFrame:
     """Per company, the first signing date stated by its rules in seq order, untrimmed.
 
     Blank values (null or only white space) are skipped; all rules count, not one per product.
+    A hash aggregation first reduces the rules to each company's distinct stated texts; the pick
+    runs on that small table.
     """
     stated = prices.filter(~is_blank("signed_on"))
-    return stated.groupBy("company_id").agg(F.min_by("signed_on", F.col("seq")).alias("signed_on"))
+    per_text = stated.groupBy("company_id", "signed_on").agg(F.min("seq").alias("_seq"))
+    return per_text.groupBy("company_id").agg(F.min_by("signed_on", F.col("_seq")).alias("signed_on"))
