@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texthash import prefix_hashes_of, substring_hashes
+from ledgerline.llm.texthash import letter_runs, prefix_hashes_of, substring_hashes
 
 SAMPLE_DOCS = 2000
 UNDETERMINED = "und"
@@ -101,13 +101,6 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     return result
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All runs of letters, lower-cased and dictionary-encoded, and where each text's runs begin."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}]+", " ")
-    words = pc.split_pattern(pc.utf8_trim(spaced, " "), " ")
-    return words.flatten().dictionary_encode(), np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
-
-
 def fit_pieces(words: list[str], counts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """Piece probabilities of one language from its distinct words and their counts."""
     starts, prefix = _word_table(words)
@@ -158,7 +151,7 @@ def train(labelled: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
     pieces = vocabulary_hashes(vocabulary)
 
     def fit(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
-        words, _ = _split(pa.array(rows["text"], type=pa.string()))
+        words, _ = letter_runs(pa.array(rows["text"], type=pa.string()))
         counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary)).astype(float)
         texts = words.dictionary.to_pylist()
         use = [i for i, w in enumerate(texts) if 0 < len(w) <= _TRAINED_LENGTH]
@@ -182,7 +175,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(at, _BATCH)
-                words, begins = _split(part.column(place))
+                words, begins = letter_runs(part.column(place))
                 scores = np.concatenate((word_scores(words.dictionary.to_pylist(), model)[words.indices.to_numpy()],
                                          np.zeros((1, len(model.languages)))))
                 totals = np.add.reduceat(scores, begins[:-1])

@@ -6,13 +6,15 @@
    At a similarity of 0.8 a pair misses every bucket with probability 3e-6.
 3. An odd sketch folds the samples into a parity bitmap: sample ``i`` flips one bit.  Equal samples
    cancel, so the population count of the XOR of two sketches estimates how far two sets differ.
-   Pairs whose estimate lies far (over five standard errors) below the threshold are dropped.
+   Pairs whose estimate lies five standard errors beyond the threshold are dropped.
 4. The rest are confirmed on their full shingle sets.
 
-Buckets are worked as stars: each class is first compared with a bucket leader only.  Once those
-links are joined into components, only buckets that still hold several components are looked at
-again, comparing the classes outside the leader's component with the others.  A large group of
-near copies therefore costs a few comparisons per document, and no link between components is lost.
+Groups are joined before pairs are listed: in each of a few passes every bucket names a leader, and
+a class is compared with the closest (by sketch) of its buckets' leaders outside its own component.
+Documents of buckets that still hold several components may yet have links across them.  Sets that
+are similar enough must share one of their rarest shingles (any fifth of a set, and one more), so
+only such documents of different components are compared.  Thousands of short texts around one
+common line, or a large group of near copies, therefore cost a few comparisons per document.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from ledgerline.session import stage
 
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 512
-SCREEN_ERRORS = 5.5
+SCREEN_ERRORS = 5.0
+PASSES = 2
 _SLICE = 4096
 
 SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, "
@@ -92,6 +95,16 @@ def _set_writer(shingle_words: int):
     return write
 
 
+def _item_writer(shingle_words: int):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                sets = [shingle_set(t.as_py(), shingle_words).view(np.int64) for t in part.column(1)]
+                yield pa.record_batch([part.column(0), pa.array(sets, type=pa.list_(pa.int64()))], names=["doc_id", "items"])
+    return write
+
+
 def _confirmer(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,30 +125,72 @@ def _differing_bits(x: str, y: str) -> Column:
 
 
 def _most_bits(percent: int) -> int:
-    """Differing sketch bits beyond which a pair's similarity is surely below the threshold."""
+    """Differing sketch bits beyond which a pair's similarity is surely below the threshold.
+
+    ``d`` of the samples differ, which makes ``2 d`` flips; both ``d`` and where flips land vary.
+    """
     n, s = BANDS * ROWS, percent / 100
-    lowest = max(0.0, s - SCREEN_ERRORS * (s * (1 - s) / n) ** 0.5)
-    expected = SKETCH_BITS / 2 * (1 - np.exp(-4 * n * (1 - lowest) / SKETCH_BITS))
-    return int(expected + 2 * expected ** 0.5)
+    left = np.exp(-4 * n * (1 - s) / SKETCH_BITS)
+    expected = SKETCH_BITS / 2 * (1 - left)
+    error = ((2 * left) ** 2 * n * s * (1 - s) + expected) ** 0.5
+    return int(expected + SCREEN_ERRORS * error)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough: screened by sketch, then compared as full sets."""
+def _screened(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches are close enough, with the bits that differ."""
     sketches = classes.select("doc_id", "sketch")
-    screened = stage(
-        pairs.join(sketches.withColumnsRenamed({"doc_id": "a", "sketch": "sketch_a"}), "a")
-        .join(sketches.withColumnsRenamed({"doc_id": "b", "sketch": "sketch_b"}), "b")
-        .filter(_differing_bits("sketch_a", "sketch_b") <= _most_bits(percent))
-        .select("a", "b"), "pairs")
-    wanted = screened.select(F.col("a").alias("doc_id")).union(screened.select("b")).distinct()
+    return (pairs.join(sketches.withColumnsRenamed({"doc_id": "a", "sketch": "sketch_a"}), "a")
+            .join(sketches.withColumnsRenamed({"doc_id": "b", "sketch": "sketch_b"}), "b")
+            .select("a", "b", _differing_bits("sketch_a", "sketch_b").alias("bits"))
+            .filter(F.col("bits") <= _most_bits(percent)))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that are similar enough as full sets."""
+    pairs = stage(pairs, "pairs")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stage(texts.join(wanted, "doc_id", "left_semi")
                  .mapInArrow(_set_writer(shingle_words), "doc_id long, items binary"), "sets")
-    return (screened.join(sets.withColumnsRenamed({"doc_id": "a", "items": "items_a"}), "a")
+    return (pairs.join(sets.withColumnsRenamed({"doc_id": "a", "items": "items_a"}), "a")
             .join(sets.withColumnsRenamed({"doc_id": "b", "items": "items_b"}), "b")
             .select("a", "b", "items_a", "items_b")
             .mapInArrow(_confirmer(percent), "a long, b long"))
 
 
+def _sharing_rare(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different parts that share one of their rarest shingles.
+
+    With shingles in one order for all, rarest first, two sets with enough in common can't miss each
+    other in the first ``n - ceil(n * percent / 100) + 1`` of their ``n`` shingles.  Shingles that only
+    one document has bound what it can share, which rules out most pairs of edited copies as well.
+    """
+    items = (texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+             .mapInArrow(_item_writer(shingle_words), "doc_id long, items array<long>")
+             .select("doc_id", F.size("items").alias("n"), F.explode("items").alias("item")))
+    items = stage(items, "items")
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("df"))
+    first = F.floor(F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    rare = (items.join(counts, "item").groupBy("doc_id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("df", "item"))).alias("items"))
+            .select("doc_id", "n", F.size(F.filter("items", lambda x: x["df"] > 1)).alias("common"),
+                    F.explode(F.slice("items", F.lit(1), first)).alias("item"))
+            .filter("item.df > 1").select("doc_id", "n", "common", "item.item"))
+    keyed = stage(rare.join(members.select("doc_id", "part").distinct(), "doc_id"), "rare")
+    others = keyed.select("item", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "part", "n", "common")])
+    most = F.least("common", "other_common")
+    return (keyed.join(others, "item").filter("part > other_part")
+            .filter(100 * most >= percent * (F.col("n") + F.col("other_n") - most))
+            .select(F.col("other_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+
+
+def _placed(buckets: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """Bucket members with the component they belong to so far."""
+    if parts is None:
+        return buckets.withColumn("part", F.col("doc_id"))
+    return (buckets.join(parts, buckets["doc_id"] == parts["node"], "left")
+            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -154,23 +209,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stage(signed.join(sets.withColumnRenamed("first_id", "doc_id"), ["set_a", "set_b", "doc_id"], "left_semi")
                     .select("doc_id", "bands", "sketch").dropDuplicates(["doc_id", "bands"]), "classes")
     buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
-    led = buckets.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    shared = stage(buckets.join(led.filter("leader < last").drop("last"), "bucket"), "buckets")
-
-    stars = shared.filter("doc_id <> leader").groupBy(F.col("doc_id").alias("b")).agg(F.min("leader").alias("a"))
-    first_links = stage(_confirmed(stars.select("a", "b"), classes, texts, shingle_words, percent), "links")
-    parts = connected_components(first_links)
-
-    part = F.coalesce("component", "doc_id")
-    placed = shared.join(parts, shared["doc_id"] == parts["node"], "left").select("bucket", "doc_id", "leader", part.alias("part"))
-    leaders = placed.filter("doc_id = leader").select("bucket", F.col("part").alias("main"))
-    outside = placed.join(leaders, "bucket").filter("part <> main")
-    others = placed.select("bucket", F.col("doc_id").alias("other"), F.col("part").alias("other_part"))
-    open_pairs = (outside.join(others, "bucket").filter("part <> other_part")
-                  .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-                  .distinct().join(stars, ["a", "b"], "left_anti"))
-    late_links = _confirmed(open_pairs, classes, texts, shingle_words, percent)
-    parts = connected_components(first_links.union(late_links))
+    several = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+    buckets = stage(buckets.join(several, "bucket", "left_semi"), "buckets")
+
+    links, parts = None, None
+    for turn in range(PASSES):
+        placed = _placed(buckets, parts)
+        leaders = (placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "part")).alias("lead"))
+                   .select("bucket", F.col("lead.doc_id").alias("leader"), F.col("lead.part").alias("leader_part")))
+        pairs = (placed.join(leaders, "bucket").filter("part <> leader_part")
+                 .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
+        closest = _screened(pairs, classes, percent).groupBy("b").agg(F.min_by("a", "bits").alias("a"))
+        found = stage(_confirmed(closest.select("a", "b"), texts, shingle_words, percent), "links")
+        links = links.union(found) if links else found
+        parts = connected_components(links)
+
+    placed = stage(_placed(buckets, parts), "placed")
+    mixed = (placed.groupBy("bucket").agg(F.min("part").alias("first"), F.max("part").alias("last"))
+             .filter("first < last").select("bucket"))
+    open_pairs = _sharing_rare(placed.join(mixed, "bucket", "left_semi"), texts, shingle_words, percent)
+    late = _confirmed(_screened(open_pairs, classes, percent).select("a", "b"), texts, shingle_words, percent)
+    parts = connected_components(links.union(late))
 
     component = (sets.join(parts, sets["first_id"] == parts["node"], "left")
                  .select("set_a", "set_b", F.coalesce("component", "first_id").alias("class_component")))

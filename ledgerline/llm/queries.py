@@ -12,6 +12,8 @@ from ledgerline.llm.language_id import identify, train
 from ledgerline.llm.line_dedup import remove_boilerplate
 from ledgerline.llm.minhash_dedup import near_duplicates
 from ledgerline.llm.source_mixing import with_copies
+from ledgerline.llm.top_k import top_inner_products, whole_components
+from ledgerline.llm.toxicity import fit, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +53,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (identify(docs.select("doc_id", "text"), model)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred",
                     F.col("lang_score").alias("score")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector, components in steps of 1/256."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whole_components(F.col("embedding"), 256).alias("items"))
+    return top_inner_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from the labelled examples."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    index = fit(docs, _table(spark, folder, "labels").filter(~held_out))
+    return (score_toxicity(docs, index)
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                    F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "evidence"))

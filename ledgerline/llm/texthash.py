@@ -8,6 +8,8 @@ windows are all hashed from them without a Python loop over characters.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -87,3 +89,13 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct shingle hashes of a whole text (null counts as empty)."""
     return np.unique(shingles(word_hashes((text or "").encode()), size))
+
+
+def letter_runs(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All runs of letters, lower-cased and dictionary-encoded, and where each text's runs begin.
+
+    A text without letters, or a null, has one empty run.
+    """
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}]+", " ")
+    words = pc.split_pattern(pc.utf8_trim(spaced, " "), " ")
+    return words.flatten().dictionary_encode(), np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
