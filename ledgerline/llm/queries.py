@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import encode_texts
+from ledgerline.llm.embedding_dedup import near_duplicate_vectors
 from ledgerline.llm.language_id import identify, train
 from ledgerline.llm.line_dedup import remove_boilerplate
 from ledgerline.llm.minhash_dedup import near_duplicates
@@ -69,3 +70,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return (score_toxicity(docs, index)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                     F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "evidence"))
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of 0.93 or more, and the one to keep of each."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
