@@ -13,6 +13,7 @@ from ledgerline.llm.language_id import identify, train
 from ledgerline.llm.line_dedup import remove_boilerplate
 from ledgerline.llm.minhash_dedup import near_duplicates
 from ledgerline.llm.source_mixing import with_copies
+from ledgerline.llm.substring_dedup import remove_repeats
 from ledgerline.llm.top_k import top_inner_products, whole_components
 from ledgerline.llm.toxicity import fit, score_toxicity
 
@@ -75,3 +76,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of 0.93 or more, and the one to keep of each."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes removed because 100-byte strings around them start earlier in the table."""
+    return remove_repeats(_table(spark, folder, "documents"), digest=True)
