@@ -12,6 +12,7 @@ from ledgerline.llm.embedding_dedup import near_duplicate_vectors
 from ledgerline.llm.language_id import identify, train
 from ledgerline.llm.line_dedup import remove_boilerplate
 from ledgerline.llm.minhash_dedup import near_duplicates
+from ledgerline.llm.passages import shared_passages
 from ledgerline.llm.source_mixing import with_copies
 from ledgerline.llm.substring_dedup import remove_repeats
 from ledgerline.llm.top_k import top_inner_products, whole_components
@@ -81,3 +82,8 @@ def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: bytes removed because 100-byte strings around them start earlier in the table."""
     return remove_repeats(_table(spark, folder, "documents"), digest=True)
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of about 50 words or more that a document shares with an earlier one."""
+    return shared_passages(_table(spark, folder, "documents"))
