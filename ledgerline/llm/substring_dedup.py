@@ -179,7 +179,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ids are unique whole numbers, and a row without an id is kept as it is.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = (repeated_intervals(texts.filter("doc_id is not null")).groupBy("doc_id")
+    known = texts.filter("doc_id is not null")  # both joins read one shuffle of these texts
+    spans = (repeated_intervals(known).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     name, kind = ("kept_sha256", pa.string()) if digest else ("kept", pa.binary())
 
@@ -200,5 +201,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.record_batch([part.column(0), *(pa.array([f[i] for f in found], pa.int64()) for i in range(3)),
                                        pa.array([f[3] for f in found], kind)], names=["doc_id", "n_bytes", "n_removed", "n_spans", name])
 
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    nameless = texts.filter("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return (nameless.select("doc_id", "text", "spans").union(known.join(spans, "doc_id", "left").select("doc_id", "text", "spans"))
             .mapInArrow(cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, {name} {'string' if digest else 'binary'}"))
