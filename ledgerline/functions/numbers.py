@@ -17,7 +17,7 @@ from ledgerline.functions.text import strip_ws
 # A plain finite decimal after commas became points.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-AMOUNT_TYPE = "decimal(18,4)"
+AMOUNT_TYPE = "decimal(28,4)"
 
 
 def number_text(col: Column | str) -> Column:
@@ -37,9 +37,9 @@ def parse_number(col: Column | str, dtype: str = AMOUNT_TYPE) -> Column:
     return F.coalesce(read_number(col, dtype), F.lit(0).cast(dtype))
 
 
-def is_readable_number(col: Column | str, dtype: str = AMOUNT_TYPE) -> Column:
-    """True when the text reads as a finite decimal; false for null."""
-    return read_number(col, dtype).isNotNull()
+def is_readable_number(col: Column | str) -> Column:
+    """True when the text is a finite decimal, of any size; false for null."""
+    return F.coalesce(number_text(col).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def is_missing_text(col: Column | str) -> Column:

@@ -36,21 +36,14 @@ ROW_KEY = ["company_id", "billing_month", "fetched_at", "seq"]
 LINE_COLUMNS = ("company_name", "product_code", "product_name", "amount", "lives", "charge_date")
 
 
-# Lines per export are far below this bound; it packs (month, seq) into one sortable long.
-SEQ_BOUND = 1 << 40
-
-
 def line_order() -> Column:
-    """A long that sorts billed lines of a company by (billing_month, seq).
+    """A number that sorts billed lines of a company by (billing_month, seq), whatever the ``seq``.
 
-    A fixed-width key keeps "first"/"latest" picks (``min_by``/``max_by``) in hash aggregation
-    instead of sort aggregation.  A ``seq`` outside [0, 2^40) stops the job instead of mis-sorting.
+    One decimal instead of a struct keeps "first"/"latest" picks (``min_by``/``max_by``) in hash
+    aggregation: months lie 2^64 apart, which is the whole range of ``seq``.
     """
-    month_index = F.year("billing_month").cast("long") * 12 + F.month("billing_month") - 1
-    seq = F.col("seq")
-    checked = F.when((seq >= 0) & (seq < SEQ_BOUND), seq).otherwise(
-        F.raise_error(F.concat(F.lit("seq out of range for line ordering: "), seq.cast("string"))).cast("long"))
-    return month_index * F.lit(SEQ_BOUND) + checked
+    month_index = F.year("billing_month") * 12 + F.month("billing_month") - 1
+    return (month_index.cast("decimal(8,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)") + F.col("seq").cast("decimal(20,0)")).cast("decimal(32,0)")
 
 
 def in_window(billing: DataFrame, window: ReportWindow) -> DataFrame:

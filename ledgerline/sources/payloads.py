@@ -23,11 +23,12 @@ JSON_OBJECT = "map<string,string>"
 
 # One record of ';' text: a run of wholly quoted fields (which may hold ';', quotes doubled and line
 # breaks), unquoted text, or stray quotes, up to an unquoted line break.  Blank lines match nothing.
-CSV_RECORD_PATTERN = r'(?:(?<![^;\r\n])"(?:[^"]++|"")*+"|[^"\r\n]++|")++'
+# The loops are possessive, so a field of any length is matched without recursion.
+CSV_RECORD_PATTERN = r'(?:(?<![^;\r\n])"[^"]*+(?:""[^"]*+)*+"(?=[;\r\n]|\z)|[^"\r\n]++|\r(?!\n)|")++'
 # One field of a record: a wholly quoted field, or anything up to the next ';'.
-CSV_FIELD_PATTERN = r'(?<=^|;)("(?:[^"]|"")*"(?=;|\z)|[^;]*(?=;|\z))'
+CSV_FIELD_PATTERN = r'(?<=^|;)("[^"]*+(?:""[^"]*+)*+"(?=;|\z)|[^;]*(?=;|\z))'
 # A field enclosed in double quotes from its first to its last character.
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+QUOTED_FIELD_PATTERN = r'\A"[^"]*+(?:""[^"]*+)*+"\z'
 
 FAILED, EMPTY, JSON, CSV = "failed", "empty", "json", "csv"
 OK, MALFORMED, NOT_A_LIST = "ok", "malformed", "not_a_list"
@@ -45,7 +46,7 @@ def let(value: Column, body) -> Column:
 
 def response_body(inline: str = "inline_text", file_b64: str = "file_base64") -> Column:
     """Inline text if non-empty, else the base64 file as UTF-8 (bad bytes replaced); trimmed."""
-    decoded = F.make_valid_utf8(F.try_to_binary(F.col(file_b64), F.lit("base64")).cast("string"))
+    decoded = F.nullif(F.make_valid_utf8(F.try_to_binary(F.col(file_b64), F.lit("base64")).cast("string")), F.lit(""))
     raw = F.when(F.length(F.col(inline)) > 0, F.col(inline)).otherwise(decoded)
     return strip_ws(raw)
 
@@ -62,7 +63,10 @@ _PARTS = ("body", "kind", "json", "lines", "is_object")
 
 def _parts(s: Column) -> Column:
     b, kind = s["body"], s["kind"]
-    json_array = F.when((kind == JSON) & b.startswith("[") & b.endswith("]"), F.from_json(b, JSON_RECORDS))
+    # Read inside one more array: a body with anything after its own array isn't valid JSON.
+    bodies = F.when((kind == JSON) & b.startswith("[") & b.endswith("]"),
+                    F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{JSON_RECORDS}>"))
+    json_array = let(bodies, lambda all_: F.when(F.size(all_) == 1, F.get(all_, F.lit(0))))
     lines = F.when(kind == CSV, F.regexp_extract_all(b, F.lit(CSV_RECORD_PATTERN), 0))
     is_object = F.when((kind == JSON) & b.startswith("{"), F.from_json(b, JSON_OBJECT).isNotNull())
     return F.struct(b.alias("body"), kind.alias("kind"), json_array.alias("json"), lines.alias("lines"),
@@ -111,20 +115,13 @@ def unwrap_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def spread(payloads: DataFrame) -> DataFrame:
-    """Spread responses over all cores when the scan yields fewer partitions than that.
+    """Spread responses evenly over tasks.
 
     One response body holds a whole month of a company's lines, so parsing costs far more than
-    moving the row; a round-robin repartition lets every core parse.  Batch inputs that already
-    come in enough partitions are left as they are; a stream's micro-batch holds as many
-    partitions as new files, so streams are always spread.
+    moving the row.  A stream's micro-batch has as many partitions as new files, a batch scan as many
+    as file splits; either is dealt out over the session's shuffle partitions.
     """
-    try:
-        cores = payloads.sparkSession.sparkContext.defaultParallelism
-        if payloads.isStreaming or payloads.rdd.getNumPartitions() < cores:
-            return payloads.repartition(cores)
-    except (AttributeError, NotImplementedError, RuntimeError):
-        pass
-    return payloads
+    return payloads.repartition(int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def parsed_responses(payloads: DataFrame) -> DataFrame:

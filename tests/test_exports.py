@@ -5,7 +5,7 @@ import re
 from decimal import Decimal
 
 import duckdb
-from conftest import ODD
+from data_dirs import ODD
 from payload_reference import audit, body_of, strip
 
 from ledgerline.plans import jobs

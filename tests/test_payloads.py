@@ -4,7 +4,7 @@ import base64
 
 import duckdb
 import pytest
-from conftest import ODD
+from data_dirs import ODD
 from payload_reference import audit, body_of
 
 from ledgerline.sources import payloads as pl
@@ -119,3 +119,25 @@ def test_audit_totals_add_up(spark):
         assert per_company[r.company_id].n_responses == r["sum(n_responses)"]
         assert per_company[r.company_id].n_records == r["sum(n_records)"]
     assert sum(r.n_responses for r in per_company.values()) == df.count()
+
+
+def _records(spark, kind, *bodies):
+    """Parsed records of made-up response bodies, in order."""
+    rows = [(i, "1", "billing", 2025, 1, None, b, None, None) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    return [(r.payload_id, r.record) for r in kind(df).orderBy("payload_id", "seq").collect()]
+
+
+def test_csv_quotes_line_ends_and_long_fields(spark):
+    long = "x" * 200_000
+    got = _records(spark, pl.parse_csv_payloads,
+                   'A;B\nPlano A;10\nProduto "B";20',
+                   'A;B\r\nx\ry;1',
+                   f'A;B\n"{long}";2',
+                   'A;B\n"one;""two""\nthree";3')
+    assert got == [(0, {"A": "Plano A", "B": "10"}), (0, {"A": 'Produto "B"', "B": "20"}), (1, {"A": "x\ry", "B": "1"}),
+                   (2, {"A": long, "B": "2"}), (3, {"A": 'one;"two"\nthree', "B": "3"})]
+
+
+def test_text_after_a_json_array_makes_it_invalid(spark):
+    assert _records(spark, pl.parse_json_payloads, '[{"a":"1"}][{"a":"2"}]', '[{"a":"3"}]') == [(1, {"a": "3"})]

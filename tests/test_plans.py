@@ -1,7 +1,7 @@
 """Plan shape: filters reach the scan, no Python UDFs, no cartesian products, bounded windows."""
 
 import pytest
-from conftest import SMALL
+from data_dirs import SMALL
 
 from ledgerline.plans import jobs
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import ODD
+from data_dirs import ODD
 from pyspark.sql import functions as F
 
 from ledgerline.operators import billing as bl

@@ -1,7 +1,7 @@
 """Each job equals its reference SQL (DuckDB) on the smallest tables and on the odd tables."""
 
 import pytest
-from conftest import ODD, SMALL
+from data_dirs import ODD, SMALL
 from oracle import check_job
 
 from ledgerline.operators import reference_sql

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from conftest import SMALL
+from data_dirs import SMALL
 
 from ledgerline.plans import jobs, report
 from ledgerline.plans.report import read_portfolio, write_portfolio

@@ -5,7 +5,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from conftest import ODD
+from data_dirs import ODD
 
 from ledgerline.operators import billing as bl
 from ledgerline.streaming import monthly_totals as mt
