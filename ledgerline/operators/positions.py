@@ -34,9 +34,9 @@ def with_positions(df: DataFrame, by: Sequence[str], order: Sequence[tuple[str,
     ``order`` lists (column, "asc" | "desc") pairs; "desc" puts nulls last.  ``tiebreak`` must be
     an integer column that is unique within ``by`` + ``order`` and sorts ascending.
 
-    One shuffle of the input: rows are hashed on the block key, numbered and counted inside their
-    block; the one-row-per-block table (reusing that shuffle) gets running offsets per group and
-    is joined back on the same key.  Nullable sort keys are carried as (is-null, text) pairs so
+    Rows are hashed on the block key and numbered inside their block.  A second read of the input
+    counts each block; that one-row-per-block table gets running offsets per group and is joined
+    back on the same key.  Nullable sort keys are carried as (is-null, text) pairs so
     the block key is never null and the join needs no null-safe rewrite.
     """
     by = list(by)
