@@ -11,10 +11,10 @@
 
 Groups are joined before pairs are listed: in each of a few passes every bucket names a leader, and
 a class is compared with the closest (by sketch) of its buckets' leaders outside its own component.
-Documents of buckets that still hold several components may yet have links across them.  Sets that
-are similar enough must share one of their rarest shingles (any fifth of a set, and one more), so
-only such documents of different components are compared.  Thousands of short texts around one
-common line, or a large group of near copies, therefore cost a few comparisons per document.
+Buckets that still hold several components may yet have links across them.  There the members
+outside the bucket's largest component are matched with the others inside the join itself, by a
+parity bitmap of the whole set: two bitmaps never differ in more bits than the sets do in shingles,
+so only pairs that may be similar enough leave the join, and none of them is missed.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ from ledgerline.session import stage
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 512
 SCREEN_ERRORS = 5.0
+SET_BITS = 1024
 PASSES = 2
 _SLICE = 4096
 
 SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, "
-                    "bands array<long>, sketch array<long>")
+                    "bands array<long>, sketch array<long>, parity array<long>")
 
 
 def _samples(values: np.ndarray) -> np.ndarray:
@@ -55,26 +56,32 @@ def _samples(values: np.ndarray) -> np.ndarray:
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """Parity bitmap of (position, sample) pairs, as 64-bit words."""
     keys = mix(samples.astype(np.uint64) + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32)))
-    flips = np.bincount((keys % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return _parity(keys, SKETCH_BITS)
+
+
+def _parity(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap in which every key flips one bit, as 64-bit words."""
+    flips = np.bincount((keys % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
 def _signature(values: np.ndarray) -> tuple:
     if not len(values):
-        return 0, None, None, None, None
+        return 0, None, None, None, None, None
     samples = _samples(values)
     rows = samples.reshape(BANDS, ROWS).astype(np.uint64)
     keys = np.arange(BANDS, dtype=np.uint64)
     for j in range(ROWS):
         keys = mix(keys + rows[:, j] + np.uint64(0x9E3779B97F4A7C15))
     sums = [int(mix(values ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (17, 71)]
-    return len(values), *sums, keys.view(np.int64), odd_sketch(samples)
+    return len(values), *sums, keys.view(np.int64), odd_sketch(samples), _parity(values, SET_BITS)
 
 
 def _signer(shingle_words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
-                            ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+                            ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
+                            ("parity", pa.list_(pa.int64()))])
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -95,16 +102,6 @@ def _set_writer(shingle_words: int):
     return write
 
 
-def _item_writer(shingle_words: int):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                sets = [shingle_set(t.as_py(), shingle_words).view(np.int64) for t in part.column(1)]
-                yield pa.record_batch([part.column(0), pa.array(sets, type=pa.list_(pa.int64()))], names=["doc_id", "items"])
-    return write
-
-
 def _confirmer(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,8 +116,8 @@ def _confirmer(percent: int):
     return confirm
 
 
-def _differing_bits(x: str, y: str) -> Column:
-    bits = [F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_BITS // 64)]
+def _differing_bits(x: str, y: str, size: int = SKETCH_BITS) -> Column:
+    bits = [F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(size // 64)]
     return sum(bits[1:], bits[0])
 
 
@@ -157,30 +154,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
             .mapInArrow(_confirmer(percent), "a long, b long"))
 
 
-def _sharing_rare(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of different parts that share one of their rarest shingles.
+def _across_parts(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one bucket but different parts whose sets may be similar enough.
 
-    With shingles in one order for all, rarest first, two sets with enough in common can't miss each
-    other in the first ``n - ceil(n * percent / 100) + 1`` of their ``n`` shingles.  Shingles that only
-    one document has bound what it can share, which rules out most pairs of edited copies as well.
+    Sets of ``n`` and ``m`` shingles are similar enough when at most ``(n + m) * (100 - percent) /
+    (100 + percent)`` shingles are in only one of them.  Pairs within a bucket's largest part, the bulk
+    of a large group of copies, are never looked at.
     """
-    items = (texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-             .mapInArrow(_item_writer(shingle_words), "doc_id long, items array<long>")
-             .select("doc_id", F.size("items").alias("n"), F.explode("items").alias("item")))
-    items = stage(items, "items")
-    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("df"))
-    first = F.floor(F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    rare = (items.join(counts, "item").groupBy("doc_id", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("df", "item"))).alias("items"))
-            .select("doc_id", "n", F.size(F.filter("items", lambda x: x["df"] > 1)).alias("common"),
-                    F.explode(F.slice("items", F.lit(1), first)).alias("item"))
-            .filter("item.df > 1").select("doc_id", "n", "common", "item.item"))
-    keyed = stage(rare.join(members.select("doc_id", "part").distinct(), "doc_id"), "rare")
-    others = keyed.select("item", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "part", "n", "common")])
-    most = F.least("common", "other_common")
-    return (keyed.join(others, "item").filter("part > other_part")
-            .filter(100 * most >= percent * (F.col("n") + F.col("other_n") - most))
-            .select(F.col("other_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+    largest = (placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
+               .filter("parts > 1").select("bucket", "largest"))
+    members = stage(placed.join(largest, "bucket").join(classes.select("doc_id", "n_shingles", "parity"), "doc_id"), "members")
+    others = members.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "part", "n_shingles", "parity")])
+    few = (_differing_bits("parity", "other_parity", SET_BITS) * (100 + percent)
+           <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent))
+    return (members.filter("part <> largest").join(others, "bucket")
+            .filter("other_part = largest or other_part > part").filter(few)
+            .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct())
 
 
 def _placed(buckets: DataFrame, parts: DataFrame | None) -> DataFrame:
@@ -207,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = (signed.filter("n_shingles > 0 and doc_id is not null")
             .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")))
     classes = stage(signed.join(sets.withColumnRenamed("first_id", "doc_id"), ["set_a", "set_b", "doc_id"], "left_semi")
-                    .select("doc_id", "bands", "sketch").dropDuplicates(["doc_id", "bands"]), "classes")
+                    .select("doc_id", "n_shingles", "bands", "sketch", "parity").dropDuplicates(["doc_id", "bands"]), "classes")
     buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
     several = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     buckets = stage(buckets.join(several, "bucket", "left_semi"), "buckets")
@@ -225,9 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         parts = connected_components(links)
 
     placed = stage(_placed(buckets, parts), "placed")
-    mixed = (placed.groupBy("bucket").agg(F.min("part").alias("first"), F.max("part").alias("last"))
-             .filter("first < last").select("bucket"))
-    open_pairs = _sharing_rare(placed.join(mixed, "bucket", "left_semi"), texts, shingle_words, percent)
+    open_pairs = _across_parts(placed, classes, percent)
     late = _confirmed(_screened(open_pairs, classes, percent).select("a", "b"), texts, shingle_words, percent)
     parts = connected_components(links.union(late))
 
