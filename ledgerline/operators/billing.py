@@ -193,6 +193,14 @@ def quarantine_bad_lines(billing: DataFrame) -> DataFrame:
                        "amount", "lives"))
 
 
+def full_history(billed: DataFrame) -> DataFrame:
+    """Every billed line with all columns of ``billed`` and its cost per life, oldest month first."""
+    lines = billed.withColumns({"amount": F.col("amount").cast("decimal(28,4)"), "lives": F.col("lives").cast("decimal(28,4)"),
+                                "cost_per_life": cost_per_life("amount", "lives")})
+    ranked = with_positions(lines, by=["company_id"], order=[("billing_month", "asc")], tiebreak="seq")
+    return ranked.select("company_id", "position", *[c for c in lines.columns if c != "company_id"])
+
+
 def billing_history(billed: DataFrame) -> DataFrame:
     """Every billed line with its cost per life, numbered per company from the oldest month."""
     lines = billed.select("company_id", "billing_month", "seq", "product_code", "product_name",

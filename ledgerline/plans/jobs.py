@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import billing as bl
+from ledgerline.operators import cost_review as cr
 from ledgerline.operators import employees as emp
 from ledgerline.operators import exports as ex
 from ledgerline.operators import lines as ln
@@ -244,6 +245,29 @@ def export_labels(spark: SparkSession, tables: str, window: ReportWindow = DEFAU
     return present.export_labels(ov.company_names(_billed(Tables(spark, tables), window, ("company_name",))))
 
 
+# ---------------------------------------------------------------- cost review
+
+
+def contract_minimum_shortfall(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    t = Tables(spark, tables)
+    return cr.minimum_shortfall(_billed(t, window, ("product_code", "amount")), t.prices())
+
+
+def lives_headcount_gap(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    t = Tables(spark, tables)
+    return cr.lives_headcount_gap(_billed(t, window, ("product_code", "lives")), t.prices(), t.roster())
+
+
+def unit_cost_benchmark(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return cr.unit_cost_benchmark(_billed(Tables(spark, tables), window, ("product_code", "amount", "lives")))
+
+
+def unit_cost_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Over the whole landed history, not only the reporting window."""
+    current = bl.current_billing(Tables(spark, tables).billing(), PRODUCT_COLUMNS)
+    return cr.unit_cost_changes(bl.with_numbers(bl.drop_discounts(current)))
+
+
 # ---------------------------------------------------------------- export responses
 
 

@@ -20,7 +20,7 @@ from ledgerline.params import DEFAULT_WINDOW, ReportWindow
 from ledgerline.plans import present
 from ledgerline.session import new_run_folder, stage
 from ledgerline.sources import requests as rq
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import BILLING_COLUMNS, Tables
 
 
 @dataclass(frozen=True)
@@ -141,11 +141,6 @@ def read_portfolio(spark: SparkSession, folder: str, schema) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
-def _report(spark: SparkSession, tables: str, window: ReportWindow) -> ContractReport:
-    t = Tables(spark, tables)
-    return analyze(t.billing(), t.prices(), t.roster(), t.requests(), window)
-
-
 def contract_report(spark: SparkSession, tables: str, output: str | None = None,
                     window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Analyse the requested companies and write all report tables.
@@ -180,8 +175,19 @@ def portfolio_export(spark: SparkSession, tables: str, output: str | None = None
         "min_lives", "is_recurring")
 
 
+def billing_history_export(spark: SparkSession, tables: str, output: str | None = None,
+                           window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Write every billed line with all landed columns as one table and return it, read back."""
+    out = output or new_run_folder(spark, "billing_history")
+    bl.full_history(bl.billed_lines(Tables(spark, tables).billing(), window, BILLING_COLUMNS)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def format_overview(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return present.format_overview(_report(spark, tables, window).overview)
+    """The printed overview block of every billed company."""
+    t = Tables(spark, tables)
+    return present.format_overview(
+        ov.contract_overview(bl.billed_lines(t.billing(), window), t.prices(), t.roster(), window))
 
 
 def format_products(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:

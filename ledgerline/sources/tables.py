@@ -31,6 +31,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern where a stream finds a table, be it stored as one file or as many."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(folder, name), "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table with its known columns."""
     df = spark.read.parquet(table_path(folder, name))

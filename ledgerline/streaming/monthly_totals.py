@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.numbers import parse_number
 from ledgerline.functions.text import is_discount_name
 from ledgerline.session import new_run_folder
+from ledgerline.sources.tables import stream_source
 
 BILLING_SCHEMA = ("company_id string, billing_month date, seq bigint, fetched_at timestamp, unit_code string, "
                   "company_name string, product_code string, product_name string, amount string, lives string, "
@@ -85,7 +86,7 @@ def read_billing_stream(spark: SparkSession, folder: str, file_pattern: str = "*
 def streaming_monthly_totals(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Stream the tables folder's billing lines into the totals table and return it."""
     base = work or new_run_folder(spark, "streaming_monthly_totals")
-    query = start_monthly_totals(read_billing_stream(spark, tables, "billing_lines.parquet"),
+    query = start_monthly_totals(read_billing_stream(spark, *stream_source(spark, tables, "billing_lines")),
                                  f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
     return current_monthly_totals(spark, f"{base}/totals")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators import exports as ex
 from ledgerline.session import new_run_folder
 from ledgerline.sources import payloads as pl
+from ledgerline.sources.tables import stream_source
 
 PAYLOAD_SCHEMA = ("payload_id bigint, company_id string, dataset string, year int, month int, "
                   "requested_at timestamp, inline_text string, file_base64 string, error string")
@@ -52,7 +53,7 @@ def payload_stream_ingest(spark: SparkSession, tables: str, work: str | None = N
     folder.  Running again with the same ``work`` resumes and lands nothing twice.
     """
     base = work or new_run_folder(spark, "payload_stream_ingest")
-    stream = read_payload_stream(spark, tables, "export_payloads.parquet")
+    stream = read_payload_stream(spark, *stream_source(spark, tables, "export_payloads"))
     query = start_payload_landing(stream, f"{base}/landed", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(", ".join(f"{c} {t}" for c, t in (

@@ -79,3 +79,12 @@ def test_monthly_totals_with_generous_watermark(spark, workdir):
     batch = bl.monthly_billing_totals(spark.read.parquet(f"{ODD}/billing_lines.parquet"))
     assert _rows(got, ["company_id", "billing_month", "total", "n_lines"]) == \
         _rows(batch, ["company_id", "billing_month", "total", "n_lines"])
+
+
+def test_streams_read_a_table_stored_as_a_folder_of_files(spark, workdir):
+    for name in ("export_payloads", "billing_lines"):
+        spark.read.parquet(f"{ODD}/{name}.parquet").repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    for job in (ps.payload_stream_ingest, mt.streaming_monthly_totals):
+        one, many = (sorted(map(str, job(spark, tables, f"{workdir}/{kind}_{job.__name__}").collect()))
+                     for kind, tables in (("one", ODD), ("many", workdir)))
+        assert one and one == many
