@@ -1,11 +1,12 @@
-"""Toxicity scores from the nearest labelled examples under TF-IDF cosine.
-
-A bounded sample of labelled documents serves as examples.  Its terms whose document frequency
-differs between the labels beyond chance form the vocabulary; texts are compared by cosine over TF-IDF
-weights of those terms.  Examples lie in blocks with the largest weight of every term, so a query
-knows how close a block can come at best, visits the most promising blocks first, and stops once no
-block can improve its nearest examples.  The result is exact.  The nearest examples vote with their
-cosine, against a small weight for the overall share of toxic examples.
+"""Toxicity scores from the nearest labelled examples under a weighted TF-IDF cosine.
+
+A bounded sample of labelled documents serves as examples, and all their terms form the vocabulary.
+Terms count the more, the less often documents hold them and the more their frequency differs between
+the labels: cosines over plain TF-IDF find texts on the same subject, toxic or not.  Examples lie
+in blocks with the largest weight of every term, so a query knows how close a block can come at best,
+visits the most promising blocks first, and skips those that can't improve its nearest examples.  The
+result is exact.  The nearest examples vote with their cosine, against a small weight for the overall
+share of toxic examples.
 """
 
 from __future__ import annotations
@@ -22,55 +23,71 @@ from ledgerline.llm.texthash import letter_runs
 from ledgerline.session import stage
 
 SAMPLE_DOCS = 8000
-SAMPLE_TERMS = 4096
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
 _BLOCK = 64
+_FIRST_BLOCKS = 4  # visited before any block is skipped
 _BATCH = 500
 _KEPT = 200_000
+_LEAST_TIE = 0.01  # so that texts without any term tied to the labels can be compared
+
+
+def _joined_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges ``[start, stop)``, one range after the other."""
+    sizes = stops - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class BlockMaxIndex:
     """Exact nearest examples by cosine.  ``rows``: per example its terms' numbers and counts."""
 
-    def __init__(self, terms: list[str], idf: np.ndarray, ids: list[int], labels: list[int],
+    def __init__(self, terms: list[str], importance: np.ndarray, ids: list[int], labels: list[int],
                  rows: list[tuple[np.ndarray, np.ndarray]], prior: float) -> None:
-        self.terms, self.idf, self.prior = terms, idf, prior
+        self.terms, self.importance, self.prior = terms, importance, prior
         order = sorted(range(len(rows)), key=lambda i: (rows[i][0].tolist(), ids[i]))  # alike examples side by side
         self.ids, self.labels = np.array(ids, dtype=np.int64)[order], np.array(labels, dtype=float)[order]
-        blocks = -(-len(rows) // _BLOCK)
-        self.most = np.zeros((len(terms), blocks))
-        self.blocks: list[np.ndarray] = []
-        for b in range(blocks):
-            weights = np.zeros((min(_BLOCK, len(rows) - b * _BLOCK), len(terms)), dtype=np.float32)
-            for i, row in enumerate(order[b * _BLOCK:(b + 1) * _BLOCK]):
-                weights[i, rows[row][0]] = self.weights(*rows[row])
-            self.most[:, b] = weights.max(axis=0)
-            used = np.flatnonzero(self.most[:, b])
-            self.blocks.append((used, weights[:, used].T.copy()))
+        rows = [rows[i] for i in order]
+        term = np.concatenate([r[0] for r in rows] or [np.empty(0, dtype=np.int64)])
+        place = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
+        weight = np.concatenate([self.weights(*r) for r in rows] or [np.empty(0)])
+        by_term = np.argsort(term, kind="stable")
+        term, self.places, self.held = term[by_term], place[by_term], weight[by_term].astype(np.float32)
+        # a cell is one term in one block: its examples lie side by side
+        cell = term.astype(np.int64) * (len(rows) // _BLOCK + 1) + self.places // _BLOCK
+        self.cells = np.append(np.flatnonzero(np.diff(cell, prepend=-1)), len(cell))
+        begins = self.cells[:-1]
+        self.cell_blocks = self.places[begins] // _BLOCK
+        self.most = np.maximum.reduceat(self.held, begins) if len(begins) else np.empty(0)
+        self.term_cells = np.searchsorted(term[begins], np.arange(len(terms) + 1))
 
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Normalised TF-IDF weights."""
-        raw = (1 + np.log(counts)) * self.idf[terms]
+        """Normalised weights of a text's terms."""
+        raw = (1 + np.log(counts)) * self.importance[terms]
         return raw / np.sqrt((raw * raw).sum())
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples with any term in common, nearest first."""
-        query = self.weights(terms, counts)
-        bounds = query @ self.most[terms]
-        places, cosines = np.empty(0, dtype=np.int64), np.empty(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(places) == k and bounds[b] < cosines[-1] - 1e-6:
-                break
-            used, weights = self.blocks[b]
-            at = np.minimum(np.searchsorted(used, terms), len(used) - 1)
-            held = used[at] == terms
-            cosine = query[held] @ weights[at[held]]
-            places = np.concatenate((places, np.arange(len(cosine)) + b * _BLOCK))
-            cosines = np.concatenate((cosines, cosine))
-            best = np.lexsort((self.ids[places], -cosines.round(6)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places[cosines > 0], cosines[cosines > 0]
+        starts, stops = self.term_cells[terms], self.term_cells[terms + 1]
+        cells = _joined_ranges(starts, stops)
+        query = np.repeat(self.weights(terms, counts), stops - starts)
+        blocks = self.cell_blocks[cells]
+        bounds = np.bincount(blocks, query * self.most[cells], minlength=-(-len(self.ids) // _BLOCK))
+        cosines = np.zeros(len(self.ids))
+
+        def visit(chosen: np.ndarray) -> None:
+            at = chosen[blocks]
+            begins, ends = self.cells[cells[at]], self.cells[cells[at] + 1]
+            held = _joined_ranges(begins, ends)
+            cosines[:] += np.bincount(self.places[held], np.repeat(query[at], ends - begins) * self.held[held], minlength=len(cosines))
+
+        first = np.zeros(len(bounds), dtype=bool)
+        first[np.argsort(-bounds, kind="stable")[:_FIRST_BLOCKS]] = True
+        visit(first)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        visit(~first & (bounds >= least - 1e-6))
+        found = np.flatnonzero(cosines > max(0.0, least - 1e-6))
+        best = found[np.lexsort((self.ids[found], -cosines[found].round(6)))[:k]]
+        return best, cosines[best]
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Share of toxic votes, and the examples that voted."""
@@ -91,12 +108,30 @@ def _term_counts(texts: pa.Array, terms: pa.Array) -> list[tuple[np.ndarray, np.
     return [np.unique(found[at[a:b]], return_counts=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def _document_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:
+    """How many texts hold each term, and last the number of texts."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(terms) + 1, dtype=np.int64)
+        for batch in batches:
+            seen[-1] += batch.num_rows
+            for at in range(0, batch.num_rows, _BATCH):
+                for held, _ in _term_counts(batch.column(0).slice(at, _BATCH), terms):
+                    seen[held] += 1
+        used = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(used), pa.array(seen[used])], names=["term", "n"])
+
+    found = texts.mapInArrow(tally, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(len(terms) + 1, dtype=np.int64)
+    out[found["term"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> BlockMaxIndex:
     """An index of at most about ``sample_docs`` labelled documents, picked by a hash of their ids.
 
     Rows without an id, text or label are left out, and equal texts count once.  What reaches the
-    driver is the vocabulary (at most ``SAMPLE_TERMS``) and the sampled examples' counts of it.
+    driver is the sampled examples' terms and counts.  Document frequencies come from all of ``docs``.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     share = min(1.0, sample_docs / max(1, labels.count()))
@@ -117,10 +152,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     df, hits = F.col("df"), F.col("hits")
     ratio = 2 * (part(hits, F.lit(toxic), df) + part(df - hits, F.lit(n - toxic), df)
                  + part(toxic - hits, F.lit(toxic), n - df) + part(n - toxic - df + hits, F.lit(n - toxic), n - df))
-    vocabulary = (used.withColumn("ratio", ratio).filter((F.col("ratio") > 30) & (df >= 3))
-                  .orderBy(F.desc("ratio"), "term").limit(SAMPLE_TERMS).collect())
-    terms = [r["term"] for r in vocabulary]
-    value_set = pa.array(terms, pa.string())
+    vocabulary = (used.select("term", F.greatest(ratio, F.lit(_LEAST_TIE)).alias("ratio"))
+                  .orderBy(F.desc("ratio"), "term").toArrow())
+    value_set = vocabulary["term"].combine_chunks()
+    seen = _document_frequencies(docs.select(F.col(text_col).cast("string")).dropna(), value_set)
+    importance = np.log1p(seen[-1] / np.maximum(seen[:-1], 1)) * np.sqrt(vocabulary["ratio"].to_numpy())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,10 +166,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     rows = (examples.select(F.col("id").cast("long"), "label", "text")
             .mapInArrow(count, "id long, label int, terms array<int>, counts array<int>")
-            .filter(F.size("terms") > 0).collect())
-    return BlockMaxIndex(terms, np.log1p(n / np.array([r["df"] for r in vocabulary], dtype=float)), [r["id"] for r in rows],
-                         [r["label"] for r in rows], [(np.array(r["terms"]), np.array(r["counts"])) for r in rows],
-                         toxic / max(n, 1))
+            .filter(F.size("terms") > 0).toArrow().combine_chunks())
+    held = [[x.values.to_numpy() for x in rows[name]] for name in ("terms", "counts")]
+    return BlockMaxIndex(value_set.to_pylist(), importance, rows["id"].to_pylist(), rows["label"].to_pylist(),
+                         list(zip(*held, strict=True)), toxic / max(n, 1))
 
 
 def score_toxicity(docs: DataFrame, index: BlockMaxIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
