@@ -45,7 +45,7 @@ def boilerplate_lines(docs: DataFrame, site: Column, text: Column, ratio: float,
 
 
 def remove_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = 0.1,
-                       min_pages: int = 8) -> DataFrame:
+                       min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text and counted in ``lines_removed``.
 
     A line goes when more than ``ratio`` of its site's distinct pages, and at least ``min_pages``,
