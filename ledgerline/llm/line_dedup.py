@@ -1,8 +1,13 @@
 """Remove the lines that a large part of a site's pages carry: menus, notices, footers.
 
 For every site, the pages holding a line are divided by the site's page total; a line above the
-ratio is boilerplate and leaves every page of that site.  Pages with equal text count once, so a
-page that was stored many times doesn't turn its own text into boilerplate.
+ratio is boilerplate and leaves every page of that site.  Pages with equal text count once, and so do
+pages that share most of their text in lines: a page that was stored many times, edited here and
+there, doesn't turn its own text into boilerplate.
+
+Such pages are found by drawing ``DRAWS`` lines from each page, long lines more likely, in a way that
+alike pages mostly draw the same line.  A page is compared with one page for each line it drew, so the
+work grows with the number of pages, however many are alike.
 
 A site can hold at most ``(average lines of a page) / ratio`` such lines, so its list of line hashes
 stays short however many pages it has, and removal needs no shuffle of texts by line.
@@ -13,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.components import connected_components
 from ledgerline.session import stage
 
 BROADCAST_LINES = 200_000
+DRAWS = 12
 
 
 def _lines(text: Column) -> Column:
@@ -30,14 +37,51 @@ def _keys(text: Column) -> Column:
     return F.transform(_lines(text), key)
 
 
+def _weighted_lines(text: Column) -> Column:
+    """Distinct lines that aren't blank: hash and number of characters."""
+    def line(bare: Column) -> Column:
+        return F.struct(F.xxhash64(bare).alias("line"), F.length(bare).alias("size"))
+    bare = F.transform(_lines(text), lambda x: F.btrim(x, F.lit(" \t\r")))
+    return F.transform(F.array_distinct(F.filter(bare, lambda x: x != "")), line)
+
+
+def _size(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["size"])
+
+
+def _drawn(lines: Column, draw: int) -> Column:
+    """One of the lines: the earliest arrival when each line arrives at a rate of its size."""
+    def arrival(x: Column) -> Column:
+        chance = (F.pmod(F.xxhash64(x["line"], F.lit(draw)), F.lit(1 << 40)) + 1) / F.lit(float((1 << 40) + 1))
+        return F.struct((-F.log(chance) / x["size"]).alias("at"), x["line"].alias("line"))
+    return F.array_min(F.transform(lines, arrival))["line"]
+
+
+def alike_pages(pages: DataFrame) -> DataFrame:
+    """``(node, component)`` for the pages of ``pages(site, page, lines)`` that share most of their text with another."""
+    draws = F.array(*[F.struct(F.lit(i).alias("draw"), _drawn(F.col("lines"), i).alias("line")) for i in range(DRAWS)])
+    drawn = stage(pages.filter(F.size("lines") > 0).select("site", "page", F.explode(draws).alias("by"))
+                  .select(F.xxhash64("site", "by.draw", "by.line").alias("bucket"), "page"), "drawn_lines")
+    first = (drawn.groupBy("bucket").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+             .filter("first < last").select("bucket", "first"))
+    pairs = drawn.join(first, "bucket").filter("page <> first").select("page", "first").distinct()
+    mine = pages.select("page", F.col("lines").alias("a"))
+    other = pages.select(F.col("page").alias("first"), F.col("lines").alias("b"))
+    links = (pairs.join(mine, "page").join(other, "first")
+             .filter(2 * _size(F.array_intersect("a", "b")) > F.greatest(_size(F.col("a")), _size(F.col("b")))))
+    return connected_components(links.select(F.col("page").alias("a"), F.col("first").alias("b")))
+
+
 def boilerplate_lines(docs: DataFrame, site: Column, text: Column, ratio: float, min_pages: int) -> DataFrame:
     """``(site, lines)``: the hashes of each site's boilerplate lines."""
-    pages = (docs.filter(text.isNotNull()).select(site.alias("site"), F.xxhash64(text).alias("page"),
-                                                  F.array_compact(F.array_distinct(_keys(text))).alias("lines"))
+    pages = (docs.filter(text.isNotNull())
+             .select(site.alias("site"), F.xxhash64(site, text).alias("page"), _weighted_lines(text).alias("lines"))
              .groupBy("site", "page").agg(F.first("lines").alias("lines")))
-    pages = stage(pages.select("site", "lines"), "page_lines")
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    counts = (pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
+    pages = stage(pages, "page_lines")
+    alike = alike_pages(pages).withColumnRenamed("node", "page")
+    grouped = pages.join(alike, "page", "left").select("site", F.coalesce("component", "page").alias("page"), "lines")
+    totals = grouped.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    counts = (grouped.select("site", "page", F.explode("lines.line").alias("line")).distinct().groupBy("site", "line")
               .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages))
     return (counts.join(totals.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
             .filter(F.col("n") > F.lit(ratio) * F.col("pages"))
@@ -48,8 +92,8 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str
                        min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text and counted in ``lines_removed``.
 
-    A line goes when more than ``ratio`` of its site's distinct pages, and at least ``min_pages``,
-    hold it.  Rows are never dropped: a page of nothing but boilerplate keeps an empty text, a null
+    A line goes when more than ``ratio`` of its site's different pages, and at least ``min_pages``,
+    hold it; pages that share most of their text are one.  Rows are never dropped: a page of nothing but boilerplate keeps an empty text, a null
     text stays null, and pages with a null site form a site of their own.  Blank lines stay.  A
     column called ``lines_removed`` in ``docs`` is replaced.
     """
