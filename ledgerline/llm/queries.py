@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm import lm_scoring
 from ledgerline.llm.bpe import encode_texts
 from ledgerline.llm.embedding_dedup import near_duplicate_vectors
 from ledgerline.llm.language_id import identify, train
@@ -87,3 +88,12 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of about 50 words or more that a document shares with an earlier one."""
     return shared_passages(_table(spark, folder, "documents"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of the texts, a seventh of the ids held out from it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = lm_scoring.train(docs.filter(~held_out), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    scored = lm_scoring.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
