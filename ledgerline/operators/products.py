@@ -123,7 +123,8 @@ def recurring_with_total(recurring: DataFrame) -> DataFrame:
     """The recurring products followed, per company, by a total row (``is_total`` true).
 
     Product rows and total rows come from one GROUPING SETS aggregation over the product table:
-    the (company, code, name) set reproduces each product, the (company) set adds its total.
+    the (company, code, name) set reproduces each product, the (company) set adds its total.  The total sums
+    the contract minimums too, products without a rule adding 0, and leaves both lives columns null.
     """
     cpl = F.col("latest_cost_per_life")
     grouped = (recurring.groupingSets([PRODUCT, ["company_id"]], *PRODUCT)
@@ -131,7 +132,9 @@ def recurring_with_total(recurring: DataFrame) -> DataFrame:
                     F.sum("period_total").cast("decimal(28,4)").alias("period_total"),
                     F.max("latest_lives").alias("latest_lives"),
                     F.sum(cpl).alias("_cpl"),
-                    F.coalesce(F.sum(F.when(F.col("latest_lives") > 0, cpl)), F.lit(0.0)).alias("_cpl_total")))
+                    F.coalesce(F.sum(F.when(F.col("latest_lives") > 0, cpl)), F.lit(0.0)).alias("_cpl_total"),
+                    F.sum("min_amount").cast("decimal(28,4)").alias("_minimum"),
+                    F.max("min_lives").alias("min_lives")))
     is_total = F.col("_g") > 0
     return grouped.select(
         "company_id",
@@ -139,7 +142,9 @@ def recurring_with_total(recurring: DataFrame) -> DataFrame:
         F.when(is_total, F.lit(TOTAL_ROW_NAME)).otherwise(F.col("product_name")).alias("product_name"),
         is_total.alias("is_total"), "period_total",
         F.when(is_total, F.lit(None)).otherwise(F.col("latest_lives")).cast("decimal(18,4)").alias("latest_lives"),
-        F.when(is_total, F.col("_cpl_total")).otherwise(F.col("_cpl")).alias("latest_cost_per_life"))
+        F.when(is_total, F.col("_cpl_total")).otherwise(F.col("_cpl")).alias("latest_cost_per_life"),
+        F.when(is_total, F.coalesce("_minimum", F.lit(0))).otherwise(F.col("_minimum")).cast("decimal(28,4)").alias("min_amount"),
+        F.when(~is_total, F.col("min_lives")).alias("min_lives"))
 
 
 def unmatched_products(billed: DataFrame, prices: DataFrame) -> DataFrame:

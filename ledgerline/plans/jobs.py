@@ -154,7 +154,8 @@ def recurring_totals(spark: SparkSession, tables: str, window: ReportWindow = DE
 
 
 def recurring_with_total(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return pd_.recurring_with_total(pd_.recurring_products(_products(Tables(spark, tables), window)))
+    return (pd_.recurring_with_total(pd_.recurring_products(_products(Tables(spark, tables), window)))
+            .drop("min_amount", "min_lives"))
 
 
 def recurring_cost_per_employee(spark: SparkSession, tables: str,

@@ -212,3 +212,12 @@ def contract_statement(spark: SparkSession, tables: str, window: ReportWindow =
     ledger = ln.one_off_ledger(ln.one_off_charges(ln.with_charge_class(billed, t.prices())))
     return present.contract_statement(overview, rows, ledger)
 
+
+def summary_print_sheet(spark: SparkSession, tables: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The print summary of every billed company: overview, recurring products, other products, one-off charges."""
+    t = Tables(spark, tables)
+    billed = stage(bl.billed_lines(t.billing(), window), "billed_lines")
+    products = stage(pd_.classified_products(billed, t.prices()), "products")
+    ledger = ln.one_off_ledger(ln.one_off_charges(ln.with_charge_class(billed, t.prices())))
+    return present.print_sheet(ov.contract_overview(billed, t.prices(), t.roster(), window),
+                               pd_.recurring_with_total(pd_.recurring_products(products)), pd_.other_products(products), ledger)

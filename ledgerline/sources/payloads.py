@@ -180,9 +180,11 @@ def _record_maps(p: Column, kinds: tuple[str, ...]) -> Column:
     return maps
 
 
-def payload_records(parsed: DataFrame, kinds: tuple[str, ...] = (JSON, CSV)) -> DataFrame:
+def payload_records(parsed: DataFrame, kinds: tuple[str, ...] = (JSON, CSV), keep_empty: bool = False) -> DataFrame:
     """One row per record of each usable response of the given kinds.
 
+    With ``keep_empty`` a response without records stays as one row with a null ``seq``.
+
     ``seq`` is the record's 1-based position and ``record`` maps each key to its text.  JSON and
     ``;`` records come out of one generator over one parse.  Responses are selected inside the
     exploded expression rather than by a filter, and the outer form of ``posexplode`` is used (its
@@ -190,8 +192,8 @@ def payload_records(parsed: DataFrame, kinds: tuple[str, ...] = (JSON, CSV)) ->
     repeat the parse below the generator.
     """
     keep = [c for c in parsed.columns if c != "parsed"]
-    return (parsed.select(*keep, F.posexplode_outer(_record_maps(F.col("parsed"), kinds)).alias("_pos", "record"))
-            .filter(F.col("_pos").isNotNull())
+    rows = parsed.select(*keep, F.posexplode_outer(_record_maps(F.col("parsed"), kinds)).alias("_pos", "record"))
+    return ((rows if keep_empty else rows.filter(F.col("_pos").isNotNull()))
             .select(*keep, (F.col("_pos") + 1).cast("long").alias("seq"), "record"))
 
 
