@@ -397,3 +397,24 @@ STREAMING_MONTHLY_TOTALS_SQL = f"""WITH {CURRENT_CTE}
 SELECT company_id, billing_month, max(fetched_at) AS fetched_at,
        CAST(sum({_num('amount')}) AS DECIMAL(28,4)) AS total, count(*) AS n_lines
 FROM cur WHERE NOT {_DISCOUNT} GROUP BY company_id, billing_month"""
+
+SUMMARY_PRINT_SHEET_SQL = f"""WITH o AS ({CONTRACT_OVERVIEW_SQL}), p AS ({PRODUCT_CONTRACT_TERMS_SQL}),
+s AS ({LATEST_PRODUCT_STATE_SQL}), l AS ({ONE_OFF_LEDGER_SQL}),
+products AS (SELECT p.*, s.latest_lives, s.latest_cost_per_life,
+                    row_number() OVER (PARTITION BY p.company_id, is_recurring ORDER BY p.product_code, p.product_name) AS place
+             FROM p JOIN s USING (company_id, product_code, product_name)),
+fields AS (SELECT company_id, unnest([
+    {{'at': 1, 'item': 'company_name', 'value': company_name}}, {{'at': 2, 'item': 'query_date', 'value': query_date}},
+    {{'at': 3, 'item': 'period', 'value': period}}, {{'at': 4, 'item': 'months', 'value': CAST(months AS VARCHAR)}},
+    {{'at': 5, 'item': 'signed_on', 'value': signed_on}}, {{'at': 6, 'item': 'headcount', 'value': CAST(headcount AS VARCHAR)}},
+    {{'at': 7, 'item': 'recurring_cost_per_employee', 'value': CAST(recurring_cost_per_employee AS VARCHAR)}},
+    {{'at': 8, 'item': 'total_billed', 'value': CAST(total_billed AS VARCHAR)}}]) AS f FROM o)
+SELECT company_id, 1 AS section, f.at AS position, f.item AS item, f.value AS value, NULL AS charge_date, NULL AS total,
+       NULL AS latest_lives, NULL AS latest_cost_per_life, NULL AS min_amount, NULL AS min_lives FROM fields
+UNION ALL SELECT company_id, CASE WHEN is_recurring THEN 2 ELSE 3 END, place, product_name, NULL, NULL, period_total, latest_lives,
+       latest_cost_per_life, min_amount, min_lives FROM products
+UNION ALL SELECT company_id, 2, max(place) + 1, '➡️ TOTAL', NULL, NULL, sum(period_total), NULL, sum(latest_cost_per_life),
+       coalesce(sum(min_amount), 0), NULL FROM products WHERE is_recurring GROUP BY company_id
+UNION ALL SELECT company_id, 4, position, product_name, NULL, charge_date, amount, NULL, NULL, NULL, NULL FROM l
+UNION ALL SELECT company_id, 4, 1, 'Sem cobranças avulsas no período selecionado.', NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM o WHERE company_id NOT IN (SELECT company_id FROM l)"""
