@@ -72,13 +72,29 @@ def alike_pages(pages: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("page").alias("a"), F.col("first").alias("b")))
 
 
+def own_lines(pages: DataFrame) -> DataFrame:
+    """``pages`` without the lines that more than half of a site's pages hold.
+
+    A long menu would make all pages of its site alike, so pages are compared by the rest of their text.  A site
+    has few such lines: no more than two average pages.
+    """
+    sizes = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages")).withColumnRenamed("site", "of")
+    common = (pages.select("site", F.explode("lines.line").alias("line")).groupBy("site", "line")
+              .agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+              .join(sizes, F.col("site").eqNullSafe(F.col("of"))).filter("2 * n > pages")
+              .groupBy(F.col("site").alias("of")).agg(F.collect_list("line").alias("common")))
+    mine = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("common", x["line"]), F.lit(False)))
+    return (pages.join(common, F.col("site").eqNullSafe(F.col("of")), "left")
+            .select("site", "page", mine.alias("lines")))
+
+
 def boilerplate_lines(docs: DataFrame, site: Column, text: Column, ratio: float, min_pages: int) -> DataFrame:
     """``(site, lines)``: the hashes of each site's boilerplate lines."""
     pages = (docs.filter(text.isNotNull())
              .select(site.alias("site"), F.xxhash64(site, text).alias("page"), _weighted_lines(text).alias("lines"))
              .groupBy("site", "page").agg(F.first("lines").alias("lines")))
     pages = stage(pages, "page_lines")
-    alike = alike_pages(pages).withColumnRenamed("node", "page")
+    alike = alike_pages(own_lines(pages)).withColumnRenamed("node", "page")
     grouped = pages.join(alike, "page", "left").select("site", F.coalesce("component", "page").alias("page"), "lines")
     totals = grouped.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     counts = (grouped.select("site", "page", F.explode("lines.line").alias("line")).distinct().groupBy("site", "line")
@@ -89,11 +105,12 @@ def boilerplate_lines(docs: DataFrame, site: Column, text: Column, ratio: float,
 
 
 def remove_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = 0.1,
-                       min_pages: int = 3) -> DataFrame:
+                       min_pages: int = 2) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text and counted in ``lines_removed``.
 
     A line goes when more than ``ratio`` of its site's different pages, and at least ``min_pages``,
-    hold it; pages that share most of their text are one.  Rows are never dropped: a page of nothing but boilerplate keeps an empty text, a null
+    hold it.  Pages are one if they share most of their text, lines on more than half of the site's pages left
+    aside.  Rows are never dropped: a page of nothing but boilerplate keeps an empty text, a null
     text stays null, and pages with a null site form a site of their own.  Blank lines stay.  A
     column called ``lines_removed`` in ``docs`` is replaced.
     """
@@ -104,10 +121,10 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str
     found = found.select(F.struct("site", "lines").alias("lines_removed"))
     listed = F.col("lines_removed.lines")
     flags = F.transform(_keys(F.col(text_col)), lambda k: F.coalesce(F.array_contains(listed, k), F.lit(False)))
-    kept = F.filter(_lines(F.col(text_col)), lambda line, i: ~F.get("_flags", i))
+    kept = F.filter(_lines(F.col(text_col)), lambda line, i: ~F.get("lines_removed", i))
     out = (docs.join(found, docs[site_col].eqNullSafe(F.col("lines_removed.site")), "left")
-           .withColumn("_flags", F.when(listed.isNotNull(), flags))
-           .withColumn(text_col, F.when(F.array_contains("_flags", True), F.array_join(kept, "\n"))
-                       .otherwise(F.col(text_col)))
-           .withColumn("lines_removed", F.coalesce(F.size(F.filter("_flags", lambda x: x)), F.lit(0))))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns], F.greatest("lines_removed", F.lit(0)).alias("lines_removed"))
+           .withColumn("lines_removed", F.when(listed.isNotNull(), flags))
+           .withColumn(text_col, F.when(F.array_contains("lines_removed", True), F.array_join(kept, "\n"))
+                       .otherwise(F.col(text_col))))
+    removed = F.coalesce(F.size(F.filter("lines_removed", lambda x: x)), F.lit(0))
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns], F.greatest(removed, F.lit(0)).alias("lines_removed"))
