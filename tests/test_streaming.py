@@ -53,7 +53,10 @@ def test_monthly_totals_stream_survives_restart(spark, workdir):
     files = _split_table(f"{ODD}/billing_lines.parquet", staging, 5, seed=11)
     os.makedirs(source)
     folder, ckpt = f"{workdir}/totals", f"{workdir}/ckpt"
-    for batch in (files[:2], files[2:4], files[4:]):
+    # the last file has a single company, so the totals of all others must stay as they are
+    few = spark.read.parquet(f"{ODD}/billing_lines.parquet").filter("company_id = '4000'").limit(3).toPandas()
+    few.to_parquet(f"{staging}/few.parquet", coerce_timestamps="us")
+    for batch in (files[:2], files[2:4], files[4:], [f"{staging}/few.parquet"]):
         for f in batch:
             os.rename(f, os.path.join(source, os.path.basename(f)))
         q = mt.start_monthly_totals(mt.read_billing_stream(spark, source, max_files_per_trigger=1), folder, ckpt)
