@@ -418,3 +418,21 @@ UNION ALL SELECT company_id, 2, max(place) + 1, '➡️ TOTAL', NULL, NULL, sum(
 UNION ALL SELECT company_id, 4, position, product_name, NULL, charge_date, amount, NULL, NULL, NULL, NULL FROM l
 UNION ALL SELECT company_id, 4, 1, 'Sem cobranças avulsas no período selecionado.', NULL, NULL, NULL, NULL, NULL, NULL, NULL
 FROM o WHERE company_id NOT IN (SELECT company_id FROM l)"""
+
+LOOKBACK_OVERVIEWS_SQL = f"""WITH {CURRENT_CTE},
+{RULES_CTE},
+lines AS (
+  SELECT l.months, company_id, billing_month, seq, product_code, product_name, {_num('amount')} AS amount, {_num('lives')} AS lives
+  FROM cur JOIN (SELECT CAST(unnest(range(1, 37)) AS INTEGER) AS months) l
+    ON billing_month <= DATE '{_LAST}' AND billing_month > DATE '{_LAST}' - to_months(l.months)
+  WHERE NOT {_DISCOUNT}),
+latest AS (
+  SELECT * FROM lines WHERE product_code IS NOT NULL AND product_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY months, company_id, product_code, product_name ORDER BY billing_month DESC, seq DESC) = 1),
+products AS (
+  SELECT l.months, l.company_id, count(*) AS n,
+         sum(CASE WHEN {_REC_NAME} OR coalesce(f.price_recurring, false) THEN {_CPL} ELSE 0 END) AS cost
+  FROM latest l LEFT JOIN first_rule f USING (company_id, product_code) GROUP BY ALL)
+SELECT l.company_id, l.months, CAST(round_even(sum(amount), 2) AS DECIMAL(28,2)) AS total_billed,
+       coalesce(any_value(p.n), 0) AS n_products, coalesce(any_value(p.cost), 0.0) AS recurring_cost_per_employee
+FROM lines l LEFT JOIN products p USING (company_id, months) GROUP BY l.company_id, l.months"""

@@ -5,14 +5,14 @@ from data_dirs import ODD, SMALL
 from oracle import check_job
 
 from ledgerline.operators import reference_sql
-from ledgerline.plans import jobs, report
+from ledgerline.plans import jobs, lookbacks, report
 from ledgerline.streaming import monthly_totals
 
 NAMES = sorted(n[:-4].lower() for n in dir(reference_sql) if n.endswith("_SQL"))
 
 
 def _job(name):
-    for module in (jobs, report, monthly_totals):
+    for module in (jobs, report, lookbacks, monthly_totals):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
