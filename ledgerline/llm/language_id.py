@@ -27,7 +27,7 @@ from ledgerline.llm.texthash import letter_runs, prefix_hashes_of, substring_has
 
 SAMPLE_DOCS = 2000
 UNDETERMINED = "und"
-LONGEST = 8  # characters in a piece
+LONGEST = 16  # characters in a piece; the vocabulary's pieces of letters have no more
 _TRAINED_LENGTH = 24  # words beyond this many characters are left out of training only
 _PASSES = 4
 _UNSEEN = 0.01  # count that every piece has from the start
@@ -139,16 +139,18 @@ def train(labelled: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
           lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn a model from rows with a text and a language; rows without either are left out.
 
+    Without such rows the model knows no language, and every text is undetermined.
+
     Each language is fitted by one task on its sample.  What returns to the driver is one number for
     each piece and language.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = dict(rows.groupBy("lang").count().collect())
+    pieces = vocabulary_hashes(vocabulary)
     if not sizes:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModel([], pieces, np.zeros((len(pieces) + 2, 0)))
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / n))])
     draw = F.pmod(F.xxhash64(F.col("id"), F.lit("language")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    pieces = vocabulary_hashes(vocabulary)
 
     def fit(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
         words, _ = letter_runs(pa.array(rows["text"], type=pa.string()))
@@ -169,6 +171,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     sorts first.  Columns with these two names are replaced, all others pass through.
     """
     docs = docs.drop("lang_pred", "lang_score")
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

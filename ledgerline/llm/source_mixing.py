@@ -2,8 +2,9 @@
 
 Words are summed per source, every source gets a target, and ``target / source words`` is its
 repetition rate: each document is emitted ``floor(rate)`` times, plus once more when a draw hashed
-from the document falls below the rate's fraction.  All of it is DataFrame expressions; the only
-table shuffled per source holds one row for each source.
+from the document falls below the rate's fraction.  Single draws miss the target of a source with few
+documents by far, so ``TRIALS`` series of draws are summed up and each source uses the series that comes
+nearest its target.  All of it is DataFrame expressions; what is shuffled per source are partial sums.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A plan of at most this many sources (some tens of bytes each) is sent to every task; a larger
 # one is joined by source.
 BROADCAST_SOURCES = 50_000
+TRIALS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -46,24 +48,41 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: float) -> D
                          F.least("most", F.coalesce(share * F.col("weight"), F.col("most"))).alias("target"))
 
 
+def _draw(key: Column, series: Column | int, seed: int) -> Column:
+    """A number from 0 to 1 for a document's key in one series of draws."""
+    series = F.lit(series) if isinstance(series, int) else series
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), series, key), 11) / F.lit(float(1 << 53))
+
+
+def nearest_series(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """``plan`` with the series of draws that brings each source's words nearest its target; ties to the first."""
+    rate = F.when(F.col("mix.source_size") > 0, F.col("mix.target") / F.col("mix.source_size")).otherwise(F.lit(0.0))
+    fraction = rate - F.floor(rate)
+    extra = [F.sum(F.when(_draw(F.col("key"), i, seed) < fraction, F.col("size")).otherwise(0)).alias(f"extra_{i}") for i in range(TRIALS)]
+    summed = sized.join(plan, sized["source"].eqNullSafe(F.col("mix.source"))).groupBy("mix").agg(*extra)
+    wanted = F.col("mix.source_size") * fraction
+    misses = F.array(*[F.struct(F.abs(F.col(f"extra_{i}") - wanted).alias("miss"), F.lit(i).alias("series")) for i in range(TRIALS)])
+    return summed.select(F.struct("mix.*", F.array_min(misses)["series"].alias("series")).alias("mix"))
+
+
 def with_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 1,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with a struct column ``mix``: size, source_size, target and copies of each document.
 
     Sizes are words; a null text has none and an empty source has target 0 and no copies.  A null
-    source is a source of its own.  The draw depends on the seed, the id and the text, so reruns
-    agree.  A column called ``mix`` in ``docs`` is replaced.
+    source is a source of its own.  Draws depend on the seed, the id and the text, so reruns
+    agree, and equal rows get equally many copies.  A column called ``mix`` in ``docs`` is replaced.
     """
     docs = docs.drop("mix")
-    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(F.col(text_col))).alias("source_size"))
-    plan = stage(source_targets(sizes, weights, most), "source_targets")
-    if plan.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    sized = stage(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), key.alias("key")), "document_sizes")
+    plan = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "source_targets")
+    few = plan.count() <= BROADCAST_SOURCES
     plan = plan.select(F.struct("source", "source_size", "target").alias("mix"))
+    plan = stage(nearest_series(sized, F.broadcast(plan) if few else plan, seed), "source_series")
     rate = F.when(F.col("mix.source_size") > 0, F.col("mix.target") / F.col("mix.source_size")).otherwise(F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    return docs.join(plan, docs[source_col].eqNullSafe(F.col("mix.source"))).withColumn(
+    copies = F.floor(rate) + F.when(_draw(key, F.col("mix.series"), seed) < rate - F.floor(rate), 1).otherwise(0)
+    return docs.join(F.broadcast(plan) if few else plan, docs[source_col].eqNullSafe(F.col("mix.source"))).withColumn(
         "mix", F.struct(word_count(F.col(text_col)).alias("size"), "mix.source_size", "mix.target",
                         copies.cast("long").alias("copies")))
 
