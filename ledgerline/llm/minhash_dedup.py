@@ -143,9 +143,12 @@ def _screened(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough as full sets."""
+    """The pairs ``(a, b)`` that are similar enough as full sets.
+
+    The wanted ids are written first: while their table is small, it is sent to the texts, not shuffled with them.
+    """
     pairs = stage(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    wanted = stage(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted")
     sets = stage(texts.join(wanted, "doc_id", "left_semi")
                  .mapInArrow(_set_writer(shingle_words), "doc_id long, items binary"), "sets")
     return (pairs.join(sets.withColumnsRenamed({"doc_id": "a", "items": "items_a"}), "a")
