@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A plan of at most this many sources (some tens of bytes each) is sent to every task; a larger
 # one is joined by source.
 BROADCAST_SOURCES = 50_000
-TRIALS = 64
+TRIALS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -56,12 +56,11 @@ def _draw(key: Column, series: Column | int, seed: int) -> Column:
 
 def nearest_series(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """``plan`` with the series of draws that brings each source's words nearest its target; ties to the first."""
-    rate = F.when(F.col("mix.source_size") > 0, F.col("mix.target") / F.col("mix.source_size")).otherwise(F.lit(0.0))
-    fraction = rate - F.floor(rate)
-    extra = [F.sum(F.when(_draw(F.col("key"), i, seed) < fraction, F.col("size")).otherwise(0)).alias(f"extra_{i}") for i in range(TRIALS)]
+    fraction = F.col("mix.rate") - F.floor("mix.rate")
+    extra = [F.sum(F.when(_draw(F.col("key"), i, seed) < fraction, F.col("size"))).alias(f"extra_{i}") for i in range(TRIALS)]
     summed = sized.join(plan, sized["source"].eqNullSafe(F.col("mix.source"))).groupBy("mix").agg(*extra)
     wanted = F.col("mix.source_size") * fraction
-    misses = F.array(*[F.struct(F.abs(F.col(f"extra_{i}") - wanted).alias("miss"), F.lit(i).alias("series")) for i in range(TRIALS)])
+    misses = F.array(*[F.struct(F.abs(F.coalesce(f"extra_{i}", F.lit(0)) - wanted).alias("miss"), F.lit(i).alias("series")) for i in range(TRIALS)])
     return summed.select(F.struct("mix.*", F.array_min(misses)["series"].alias("series")).alias("mix"))
 
 
@@ -78,9 +77,10 @@ def with_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     sized = stage(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), key.alias("key")), "document_sizes")
     plan = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "source_targets")
     few = plan.count() <= BROADCAST_SOURCES
-    plan = plan.select(F.struct("source", "source_size", "target").alias("mix"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    plan = plan.select(F.struct("source", "source_size", "target", rate.alias("rate")).alias("mix"))
     plan = stage(nearest_series(sized, F.broadcast(plan) if few else plan, seed), "source_series")
-    rate = F.when(F.col("mix.source_size") > 0, F.col("mix.target") / F.col("mix.source_size")).otherwise(F.lit(0.0))
+    rate = F.col("mix.rate")
     copies = F.floor(rate) + F.when(_draw(key, F.col("mix.series"), seed) < rate - F.floor(rate), 1).otherwise(0)
     return docs.join(F.broadcast(plan) if few else plan, docs[source_col].eqNullSafe(F.col("mix.source"))).withColumn(
         "mix", F.struct(word_count(F.col(text_col)).alias("size"), "mix.source_size", "mix.target",
