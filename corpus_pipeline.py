@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, language_id, line_dedup, minhash_dedup, source_mixing
-from ledgerline.session import new_run_folder
+from ledgerline.session import new_run_folder, stage
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -36,13 +36,20 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word runs.
 
-    Rows stored twice under one id are one document; rows without an id all stay.
+    Rows with one id and one text are one document.  Different texts that share an id are documents of their own,
+    and rows without an id all stay.
     """
-    groups = minhash_dedup.near_duplicates(docs)
-    dropped = groups.filter(~F.col("kept")).select("doc_id").distinct()
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("_own", own)
-            .dropDuplicates(["doc_id", "_own"]).select(*docs.columns))
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    repeated = stage(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
+    # keys of texts with a repeated id lie above 2^62, so that a document with an id of its own is kept before them
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    rows = (docs.join(repeated, "doc_id", "left_anti").withColumn(key, F.col("doc_id").cast("long"))
+            .unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(key, own)))
+    groups = minhash_dedup.near_duplicates(rows, id_col=key)
+    dropped = stage(groups.filter(~F.col("kept")).select(F.col("doc_id").alias(key)), "dropped_rows")
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
