@@ -28,6 +28,7 @@ from ledgerline.llm.texthash import letter_runs, prefix_hashes_of, substring_has
 SAMPLE_DOCS = 2000
 UNDETERMINED = "und"
 LONGEST = 16  # characters in a piece; the vocabulary's pieces of letters have no more
+_COMMON = 3  # most places in a word end a piece of up to this many characters, few a longer one
 _TRAINED_LENGTH = 24  # words beyond this many characters are left out of training only
 _PASSES = 4
 _UNSEEN = 0.01  # count that every piece has from the start
@@ -60,17 +61,19 @@ def _word_table(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return starts, prefix_hashes_of(codes.astype(np.uint64))
 
 
-def _piece_ids(prefix: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+def _piece_ids(starts: np.ndarray, prefix: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """``ids[k, end]``: the piece of ``k + 1`` characters before ``end``; ``len(pieces)`` if there is none.
 
-    A single character that is no piece gets ``len(pieces) + 1``.
+    A single character that is no piece gets ``len(pieces) + 1``.  Pieces never reach into the word before.
     """
     ids = np.full((LONGEST, len(prefix)), len(pieces), dtype=np.int32)
-    for k in range(min(LONGEST, len(prefix) - 1)):
-        ends = np.arange(k + 1, len(prefix))
+    ends = np.arange(1, len(prefix))
+    within = ends - np.repeat(starts[:-1], np.diff(starts))
+    for k in range(LONGEST):
+        ends, within = ends[within > k], within[within > k]
         hashes = substring_hashes(prefix, ends - k - 1, ends)
         found = np.minimum(np.searchsorted(pieces, hashes), len(pieces) - 1)
-        ids[k, k + 1:] = np.where(pieces[found] == hashes, found, len(pieces) + (k == 0))
+        ids[k, ends] = np.where(pieces[found] == hashes, found, len(pieces) + (k == 0))
     return ids
 
 
@@ -79,8 +82,8 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     order = np.argsort([-len(w) for w in words], kind="stable")
     starts, prefix = _word_table([words[i] for i in order])
     lengths = np.diff(starts)
-    ids = _piece_ids(prefix, model.pieces)
-    ring = np.zeros((LONGEST, len(words), len(model.languages)))  # ring[k]: sums up to k characters back
+    ids = _piece_ids(starts, prefix, model.pieces)
+    ring = np.zeros((LONGEST, len(words), len(model.languages)))  # sums up to each of the last ends, in turn
     ring[0] = 1
     logs = np.zeros((len(words), 1))
     out = np.zeros((len(words), len(model.languages)))
@@ -89,13 +92,18 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
         ring, logs = ring[:, :n], logs[:n]
         now = np.zeros((n, len(model.languages)))
         for k in range(min(LONGEST, end)):
-            now += ring[k] * model.probabilities[ids[k, starts[:n] + end]]
-        ring = np.concatenate((now[None], ring[:-1]))
+            piece, before = ids[k, starts[:n] + end], ring[(end - k - 1) % LONGEST]
+            if k < _COMMON:
+                now += before * model.probabilities[piece]
+            else:
+                some = np.flatnonzero(piece < len(model.pieces))
+                now[some] += before[some] * model.probabilities[piece[some]]
+        ring[end % LONGEST] = now
         if end % 16 == 0:
             largest = ring.max(axis=(0, 2))[:, None]
             ring, logs = ring / largest, logs + np.log(largest)
         done = int(np.searchsorted(-lengths, -end, side="left"))
-        out[done:n] = np.log(np.maximum(ring[0, done:n], 1e-300)) + logs[done:n]
+        out[done:n] = np.log(np.maximum(ring[end % LONGEST, done:n], 1e-300)) + logs[done:n]
     result = np.empty_like(out)
     result[order] = out
     return result
@@ -105,7 +113,7 @@ def fit_pieces(words: list[str], counts: np.ndarray, pieces: np.ndarray) -> np.n
     """Piece probabilities of one language from its distinct words and their counts."""
     starts, prefix = _word_table(words)
     lengths = np.diff(starts)
-    ids = _piece_ids(prefix, pieces)
+    ids = _piece_ids(starts, prefix, pieces)
     longest = int(lengths.max(initial=0))
     at = np.minimum(starts[:-1, None] + np.arange(longest + 1), len(prefix) - 1)
     cells = ids[:, at]  # piece by length, word and end
