@@ -3,8 +3,9 @@
 A bounded sample of labelled documents serves as examples, and all their terms form the vocabulary.
 Terms count the more, the less often documents hold them and the more their frequency differs between
 the labels: cosines over plain TF-IDF find texts on the same subject, toxic or not.  Examples lie
-in blocks with the largest weight of every term, so a query knows how close a block can come at best,
-visits the most promising blocks first, and skips those that can't improve its nearest examples.  The
+in blocks with the largest weight of every term, so a query knows how close a block can come at best
+and skips those that can't improve its nearest examples.  Terms that many examples hold lie in full rows
+instead, and one matrix product adds them up for a whole batch of texts before any block is looked at.  The
 result is exact.  The nearest examples vote with their cosine, against a small weight for the overall
 share of toxic examples.
 """
@@ -12,6 +13,7 @@ share of toxic examples.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,9 @@ from ledgerline.session import stage
 SAMPLE_DOCS = 8000
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
-_BLOCK = 64
-_FIRST_BLOCKS = 4  # visited before any block is skipped
+_BLOCK = 256
+_COMMON = 16  # a term that one in so many examples holds has a full row
 _BATCH = 500
-_KEPT = 200_000
 _LEAST_TIE = 0.01  # so that texts without any term tied to the labels can be compared
 
 
@@ -65,37 +66,58 @@ class BlockMaxIndex:
         raw = (1 + np.log(counts)) * self.importance[terms]
         return raw / np.sqrt((raw * raw).sum())
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples with any term in common, nearest first."""
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row among the common terms (-1: none), and these rows: the term's weight in every example.
+
+        The last block is filled up with zeros.  Rows are made where they are used, not sent with the index.
+        """
+        begins = self.cells[self.term_cells]
+        held_by = np.diff(begins)
+        terms = np.flatnonzero(held_by * _COMMON >= len(self.ids)) if len(self.ids) else np.empty(0, dtype=np.int64)
+        number = np.full(len(self.terms), -1)
+        number[terms] = np.arange(len(terms))
+        rows = np.zeros((len(terms), -(-len(self.ids) // _BLOCK) * _BLOCK))
+        at = _joined_ranges(begins[terms], begins[terms + 1])
+        rows[np.repeat(number[terms], held_by[terms]), self.places[at]] = self.held[at]
+        return number, rows
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text, places and cosines of the ``k`` nearest examples with any term in common, nearest first."""
+        number, rows = self.common
+        weights = [self.weights(*text) for text in texts]
+        queries = np.zeros((len(texts), len(rows)))
+        for query, (terms, _), weight in zip(queries, texts, weights, strict=True):
+            at = number[terms]
+            query[at[at >= 0]] = weight[at >= 0]
+        return [self._nearest(terms[number[terms] < 0], weight[number[terms] < 0], cosines, k)
+                for (terms, _), weight, cosines in zip(texts, weights, queries @ rows, strict=True)]
+
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the rarer ``terms`` to what common terms gave every example, and pick the nearest."""
         starts, stops = self.term_cells[terms], self.term_cells[terms + 1]
         cells = _joined_ranges(starts, stops)
-        query = np.repeat(self.weights(terms, counts), stops - starts)
+        query = np.repeat(weights, stops - starts)
         blocks = self.cell_blocks[cells]
-        bounds = np.bincount(blocks, query * self.most[cells], minlength=-(-len(self.ids) // _BLOCK))
-        cosines = np.zeros(len(self.ids))
-
-        def visit(chosen: np.ndarray) -> None:
-            at = chosen[blocks]
-            begins, ends = self.cells[cells[at]], self.cells[cells[at] + 1]
-            held = _joined_ranges(begins, ends)
-            cosines[:] += np.bincount(self.places[held], np.repeat(query[at], ends - begins) * self.held[held], minlength=len(cosines))
-
-        first = np.zeros(len(bounds), dtype=bool)
-        first[np.argsort(-bounds, kind="stable")[:_FIRST_BLOCKS]] = True
-        visit(first)
+        bounds = cosines.reshape(-1, _BLOCK).max(axis=1) + np.bincount(blocks, query * self.most[cells], minlength=len(cosines) // _BLOCK)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0  # cosines can only grow
+        at = (bounds >= least - 1e-6)[blocks]
+        begins, ends = self.cells[cells[at]], self.cells[cells[at] + 1]
+        held = _joined_ranges(begins, ends)
+        cosines += np.bincount(self.places[held], np.repeat(query[at], ends - begins) * self.held[held], minlength=len(cosines))
         least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        visit(~first & (bounds >= least - 1e-6))
         found = np.flatnonzero(cosines > max(0.0, least - 1e-6))
         best = found[np.lexsort((self.ids[found], -cosines[found].round(6)))[:k]]
         return best, cosines[best]
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the examples that voted."""
-        if not len(terms):
-            return self.prior, []
-        places, cosines = self.nearest(terms, counts, NEIGHBOURS)
-        votes = cosines @ self.labels[places] + PRIOR_WEIGHT * self.prior
-        return float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[places].tolist()
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """Per text, the share of toxic votes and the examples that voted."""
+        out = [(self.prior, [])] * len(texts)
+        known = [i for i, (terms, _) in enumerate(texts) if len(terms)]
+        for i, (places, cosines) in zip(known, self.nearest([texts[i] for i in known], NEIGHBOURS), strict=True):
+            votes = cosines @ self.labels[places] + PRIOR_WEIGHT * self.prior
+            out[i] = float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[places].tolist()
+        return out
 
 
 def _term_counts(texts: pa.Array, terms: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -130,7 +152,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> BlockMaxIndex:
     """An index of at most about ``sample_docs`` labelled documents, picked by a hash of their ids.
 
-    Rows without an id, text or label are left out, and equal texts count once.  What reaches the
+    Rows without an id, text or label are left out.  Equal texts count once, with the label of the smallest
+    id (toxic, if that id has both labels).  What reaches the
     driver is the sampled examples' terms and counts.  Document frequencies come from all of ``docs``.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
@@ -138,7 +161,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     draw = F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = F.broadcast(labels.filter(draw < share))  # no more rows than the sample size allows
     examples = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna().join(sample, "id")
-                .dropDuplicates(["text"]))
+                .groupBy("text").agg(F.min(F.struct("id", (-F.col("label")).alias("clean"))).alias("row"))
+                .select("row.id", (-F.col("row.clean")).alias("label"), "text"))
     examples = stage(examples, "examples")
     totals = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     n, toxic = totals["n"], totals["toxic"]
@@ -183,17 +207,10 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex, id_col: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         value_set = pa.array(index.terms, pa.string())
-        known: dict[bytes, tuple[float, list[int]]] = {}  # texts often hold the same few terms
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
-                part, found = batch.slice(at, _BATCH), []
-                for terms, counts in _term_counts(part.column(1), value_set):
-                    key = terms.tobytes() + counts.tobytes()
-                    if key not in known:
-                        if len(known) >= _KEPT:
-                            known.clear()
-                        known[key] = index.score(terms, counts)
-                    found.append(known[key])
+                part = batch.slice(at, _BATCH)
+                found = index.score(_term_counts(part.column(1), value_set))
                 yield pa.record_batch([part.column(0), pa.array([f[0] for f in found], pa.float64()),
                                        pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"])
 
