@@ -58,9 +58,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, and their number."""
+    """Token ids of every document of the mix, and their number, beside all columns but the text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encode_texts(docs, vocabulary).drop("decoded")
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_tokens", "ids", "decoded"))
+    return bpe.encode_texts(docs, vocabulary, keep=others).drop("decoded")
 
 
 STAGES = [

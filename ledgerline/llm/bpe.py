@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 # Characters up to here have no combining forms that normalising would change.
@@ -179,12 +180,13 @@ _encoders: dict[str, TrieEncoder] = {}
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                 digests: bool = False) -> DataFrame:
+                 digests: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, n_tokens, ids, decoded)`` per row: token ids joined by spaces and the decoded text.
 
     With ``digests`` the two texts are replaced by their SHA-256 (``ids_sha256``, ``decoded_sha256``),
     which keeps long results out of the output.  Whole texts are encoded; a null text counts as empty
-    and has no tokens.  Repeated rows give repeated results, and other columns are ignored.
+    and has no tokens.  Repeated rows give repeated results.  Columns named in ``keep`` follow unchanged,
+    others are ignored.
     """
     names = ("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded")
 
@@ -198,8 +200,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
                     rows = [(*(hashlib.sha256(v.encode()).hexdigest() for v in r[:2]), r[2]) for r in rows]
                 yield pa.record_batch([part.column(0), pa.array([r[2] for r in rows], pa.int64()),
                                        pa.array([r[0] for r in rows], pa.string()),
-                                       pa.array([r[1] for r in rows], pa.string())],
-                                      names=["doc_id", "n_tokens", *names])
+                                       pa.array([r[1] for r in rows], pa.string()), *part.columns[2:]],
+                                      names=["doc_id", "n_tokens", *names, *keep])
 
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInArrow(run, f"doc_id long, n_tokens long, {names[0]} string, {names[1]} string")
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                         *[docs[f"`{c}`"] for c in keep])
+    result = StructType.fromDDL(f"doc_id long, n_tokens long, {names[0]} string, {names[1]} string")
+    return source.mapInArrow(run, StructType([*result.fields, *source.schema.fields[2:]]))
