@@ -2,9 +2,9 @@
 
 Words are counted over all training texts.  From these counts come the unigram baseline, the classes that the
 model predicts, and the share of each word within its class.  A word's class is that of its first subword, so what
-came before, read subword by subword, says how likely each class is.  The model is trained on one
-training text in ``TRAIN_EVERY``: shares of their context windows train copies of it side by side, and the
-copies are averaged after each round, so training grows with the input and no task holds it all.
+came before, read subword by subword, says how likely each class is.  The model is trained on all
+training texts, each in one of ``ROUNDS`` rounds: shares of their context windows train copies of it side by side
+where the texts are read, and the copies are averaged after each round, so no task holds all windows and none are shuffled.
 
 For scoring, a text is cut into overlapping context windows that are attended in batches under a causal mask;
 each word is scored once, in the window that shows it the longest past.
@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from ledgerline.session import stage
 
 WINDOW, STEP = 32, 24  # subwords that a context window holds, and by how many the next one is ahead
-TRAIN_EVERY = 16
 ROUNDS = 2
 FREQUENT_WORDS = 1 << 17  # sent to every task; the counts of all others are joined
-_SHARE = 12_000  # windows that one copy of the model is trained on, about
+_LEAST_SHARE, _MOST_SHARE = 12_000, 200_000  # windows that one copy of the model is trained on, about
+_STEPS = 400  # by which a copy is trained, fewer if it has few windows
 _CLASSES, _OWN_CLASS = 128, 96  # classes in all, and how many first subwords have one to themselves
 _INPUTS, _WIDTH, _HIDDEN = 4096, 16, 32
-_TEXTS, _WINDOWS, _TRAINED_WINDOWS = 300, 64, 32  # per batch
+_TEXTS, _WINDOWS, _TRAINED_WINDOWS = 300, 64, 32  # per batch, the last at least
 _KEPT_WORDS = 400_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SHAPES = {"token": (_INPUTS, _WIDTH), "place": (WINDOW, _WIDTH), "ask": (_WIDTH, _WIDTH), "key": (_WIDTH, _WIDTH),
@@ -74,7 +74,9 @@ def hidden_layer(m: dict[str, np.ndarray], joined: np.ndarray) -> np.ndarray:
 def gradient(m: dict[str, np.ndarray], tokens: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """Gradient of the mean negative log probability of ``classes`` at the ``counted`` places."""
     s = attend(m, tokens)
-    seen, hidden = s["seen"] / s["total"], hidden_layer(m, s["joined"])
+    at = np.flatnonzero(counted)
+    joined = s["joined"].reshape(-1, _WIDTH)[at]
+    hidden = hidden_layer(m, joined)
     flat = np.zeros(sum(r * c for r, c in _SHAPES.values()), dtype=np.float32)
     g = unpacked(flat)
 
@@ -82,35 +84,39 @@ def gradient(m: dict[str, np.ndarray], tokens: np.ndarray, classes: np.ndarray,
         return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
     p = hidden @ m["out"] + m["bias"]
-    p = np.exp(p - p.max(axis=2, keepdims=True))
-    p /= p.sum(axis=2, keepdims=True)
-    np.put_along_axis(p, classes[..., None], np.take_along_axis(p, classes[..., None], 2) - 1, 2)
-    p *= (counted / max(counted.sum(), 1)).astype(np.float32)[..., None]
-    g["out"][:], g["bias"][:] = product(hidden, p), p.sum(axis=(0, 1))
+    np.exp(p - p.max(axis=1, keepdims=True), out=p)
+    p /= p.sum(axis=1, keepdims=True)
+    p[np.arange(len(at)), classes.ravel()[at]] -= 1
+    p /= max(len(at), 1)
+    g["out"][:], g["bias"][:] = hidden.T @ p, p.sum(axis=0)
     d_hidden = (p @ m["out"].T) * (hidden > 0)
-    g["hidden"][:], g["shift"][:] = product(s["joined"], d_hidden), d_hidden.sum(axis=(0, 1))
-    d_joined = d_hidden @ m["hidden"].T
-    g["mix"][:] = product(s["read"], d_joined)
-    d_read = d_joined @ m["mix"].T
-    d_seen = d_read @ s["value"].transpose(0, 2, 1)
-    d_score = seen * (d_seen - (d_seen * seen).sum(axis=2, keepdims=True))
+    g["hidden"][:], g["shift"][:] = joined.T @ d_hidden, d_hidden.sum(axis=0)
+    d_x = np.zeros_like(s["joined"])
+    d_x.reshape(-1, _WIDTH)[at] = d_hidden @ m["hidden"].T
+    g["mix"][:] = product(s["read"], d_x)
+    d_read = d_x @ m["mix"].T
+    seen = np.divide(s["seen"], s["total"], out=s["seen"])
+    d_score = d_read @ s["value"].transpose(0, 2, 1)
+    d_score -= (d_read * s["read"]).sum(axis=2, keepdims=True)
+    d_score *= seen
     parts = {"ask": d_score @ s["key"] / np.float32(_WIDTH ** 0.5), "key": d_score.transpose(0, 2, 1) @ s["ask"],
              "value": seen.transpose(0, 2, 1) @ d_read}
-    d_x = d_joined.copy()
     for name, part in parts.items():
         g[name][:] = product(s["x"], part)
         d_x += part @ m[name].T
     g["place"][:] = d_x.sum(axis=0)
-    np.add.at(g["token"], tokens.ravel(), d_x.reshape(-1, _WIDTH))
+    cells = tokens.reshape(-1, 1).astype(np.int64) * _WIDTH + np.arange(_WIDTH)
+    np.add.at(g["token"].reshape(-1), cells.ravel(), d_x.ravel())
     return flat
 
 
 def trained(weights: np.ndarray, tokens: np.ndarray, classes: np.ndarray, counted: np.ndarray, rate: float) -> np.ndarray:
     """The weights after one pass over the windows (Adam steps)."""
     weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    steps = range(0, len(tokens), _TRAINED_WINDOWS)
+    size = max(_TRAINED_WINDOWS, -(-len(tokens) // _STEPS))
+    steps = range(0, len(tokens), size)
     for i, at in enumerate(steps, 1):
-        part = slice(at, at + _TRAINED_WINDOWS)
+        part = slice(at, at + size)
         g = gradient(unpacked(weights), tokens[part], classes[part], counted[part])
         mean += 0.1 * (g - mean)
         square += 0.01 * (g * g - square)
@@ -226,19 +232,42 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.filter(step >= least)
 
 
-def _learner(weights: np.ndarray, rate: float):
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("hash")
-        data = np.stack(rows["window"].to_list()).reshape(len(rows), 3, WINDOW)
-        return pd.DataFrame({"weights": [trained(weights, data[:, 0], data[:, 1], data[:, 2], rate)]})
+def _learner(vocabulary: bytes, inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray, rate: float):
+    """Trains copies of the model on the context windows of a task's texts."""
+    def copy(parts: list[np.ndarray]) -> pa.RecordBatch:
+        data = np.concatenate(parts)
+        data = data[np.random.default_rng(0).permutation(len(data))]
+        learned = trained(weights, data[:, 0], data[:, 1], data[:, 2], rate)
+        return pa.record_batch([pa.array([len(data)]), pa.array([learned], pa.list_(pa.float32()))], names=["windows", "weights"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, held, size = Subwords(vocabulary), [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS):
+                numbers, first = _cut(batch.column(0).slice(at, _TEXTS).to_pylist(), subwords)
+                ids, starts = subwords.stream(numbers)
+                begins = starts[first]
+                places, scored = context_windows(begins, np.append(begins[1:], len(ids)))
+                begun = np.zeros(len(ids), dtype=bool)
+                begun[starts] = True
+                scored &= begun[places]
+                before = inputs[np.concatenate(([subwords.end], ids[:-1]))].astype(np.int16)
+                held.append(np.stack([before[places], classes[ids].astype(np.int16)[places], scored], axis=1))
+                size += len(places)
+                if size >= _MOST_SHARE:
+                    yield copy(held)
+                    held, size = [], 0
+        if held:
+            yield copy(held)
     return learn
 
 
 def train(docs: DataFrame, vocabulary: str, text_col: str = "text", id_col: str = "doc_id",
-          train_every: int = TRAIN_EVERY) -> LanguageModel:
-    """Count the words of all texts of ``docs``, and train the weights on one text in ``train_every``.
+          train_every: int = 1) -> LanguageModel:
+    """Count the words of all texts of ``docs``, and train the weights on them, or on one text in ``train_every``.
 
     ``vocabulary`` is a file of byte-pair ranks.  Null texts count as empty; without any row the model knows no word.
+    The weights depend slightly on how the texts are dealt over partitions.
     """
     texts = docs.select(F.xxhash64(F.col(id_col).cast("string")).alias("chosen"), F.col(text_col).cast("string").alias("text"))
     with open(vocabulary, "rb") as file:
@@ -284,32 +313,15 @@ def train(docs: DataFrame, vocabulary: str, text_col: str = "text", id_col: str
     if not n_docs:
         return model
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks)
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(at, _TEXTS)
-                numbers, first = _cut(part.column(1).to_pylist(), subwords)
-                ids, starts = subwords.stream(numbers)
-                begins = starts[first]
-                places, scored = context_windows(begins, np.append(begins[1:], len(ids)))
-                begun = np.zeros(len(ids), dtype=bool)
-                begun[starts] = True
-                scored &= begun[places]
-                before = np.concatenate(([subwords.end], ids[:-1]))
-                rows = np.stack([inputs[before[places]], classes[ids[places]], scored], axis=1).astype(np.int32).reshape(len(places), -1)
-                text = part.column(0).take(pa.array(np.searchsorted(begins, places[:, 0], "right") - 1))
-                yield pa.record_batch([text, pa.array(list(rows), pa.list_(pa.int32()))], names=["text", "window"])
-
-    sample = stage(texts.filter(F.pmod("chosen", F.lit(train_every)) == 0).mapInArrow(windows, "text long, window array<int>")
-                   .withColumn("hash", F.xxhash64("text", "window")), "windows")
-    shares = sample.count() // (ROUNDS * _SHARE) + 1
+    shares = int(by_piece["n"].sum()) // (STEP * ROUNDS * _LEAST_SHARE) + 1
     for turn in range(ROUNDS):
-        part = sample.filter(F.pmod("hash", F.lit(ROUNDS)) == turn)
-        copies = (part.groupBy(F.pmod(F.xxhash64("hash"), F.lit(shares)).alias("share"))
-                  .applyInPandas(_learner(weights, 0.01 / (turn + 1)), "weights array<float>"))
-        mean = copies.select(F.posexplode("weights").alias("at", "w")).groupBy("at").agg(F.avg("w").alias("w")).orderBy("at")
-        averaged = mean.toPandas()["w"].to_numpy(dtype=np.float32)  # as many rows as the model has weights
+        part = texts.filter((F.pmod("chosen", F.lit(train_every)) == 0)
+                            & (F.pmod(F.xxhash64("chosen"), F.lit(ROUNDS)) == turn)).select("text")
+        copies = (part.coalesce(shares)  # copies trained on few windows would learn little
+                  .mapInArrow(_learner(ranks, inputs, classes, weights, 0.01 / (turn + 1)), "windows long, weights array<float>"))
+        mean = (copies.select("windows", F.posexplode("weights").alias("at", "w")).groupBy("at")
+                .agg((F.sum(F.col("w") * F.col("windows")) / F.sum("windows")).alias("w")))
+        averaged = mean.toPandas().sort_values("at")["w"].to_numpy(dtype=np.float32)  # as many rows as the model has weights
         weights = averaged if len(averaged) else weights
     model.weights = weights
     return model

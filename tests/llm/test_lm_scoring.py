@@ -75,6 +75,18 @@ def test_a_class_has_room_for_its_words_and_one_unknown(spark):
     assert model.sizes.tolist() == expected.tolist()
 
 
+def test_every_text_trains_the_weights(spark):
+    texts = ["one two three four five six seven"] * 4
+
+    def weights(rows):
+        return lm.train(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), VOCABULARY).weights
+
+    before = weights(texts)
+    for i in range(len(texts)):  # other word orders, equal counts
+        changed = [" ".join(reversed(t.split())) if i == j else t for j, t in enumerate(texts)]
+        assert not np.array_equal(weights(changed), before)
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
     got = lm.score_texts(docs, lm.train(docs.limit(0), VOCABULARY)).collect()
