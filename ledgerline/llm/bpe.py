@@ -43,7 +43,8 @@ class TrieEncoder:
         self.ids = spec["model"]["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
         self.made = {a + b: (rank, (a, b)) for (a, b), rank in self.ranks.items()}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        self.begun = {t[:n] for t in (token.removesuffix(self.end) for token in self.ids) for n in range(len(t) + 1)}
+        self.closing: dict[str, tuple[tuple[int, str], ...]] = {}
         self.special = {" " + t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = re.compile("(" + "|".join((re.escape(t[1:]) for t in self.special)) + ")") if self.special else None
         rules = Tokenizer.from_file(path)
@@ -97,33 +98,49 @@ class TrieEncoder:
             else:
                 return True
 
+    def _closing(self, tail: str) -> tuple[tuple[int, str], ...]:
+        """Tokens that the text before a place may end with, longest first, and their lengths in characters.
+
+        ``tail`` is the longest part before that place that begins a token, with the word end at the end of a word.
+        """
+        ends = len(self.end) if tail.endswith(self.end) else 0
+        found = tuple((len(tail) - ends - at, tail[at:]) for at in range(len(tail) - ends) if tail[at:] in self.ids)
+        self.closing[tail] = found
+        return found
+
     def encode_words(self, words: set[str]) -> dict[str, list[str]]:
         """Tokens of each distinct word.
 
         Sorted words are the trie's leaves in depth-first order.  ``last[n]``, the last token of the
         first ``n`` characters, is the path from the root to the present node, and each word goes
-        back only to where it leaves the word before.
+        back only to where it leaves the word before.  ``tails[n]`` is the longest part before that
+        place that begins a token, so only tokens that end there are tried.
         """
         out: dict[str, list[str]] = {}
-        ids, follows, longest = self.ids, self.follows, self.longest
-        last, before = [""], ""
+        follows, begun, closing = self.follows, self.begun, self.closing
+        last, tails, before = [""], [""], ""
         for word in sorted(words):
             n = len(word)
             shared, most = 0, min(len(last), n) - 1
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], tails[shared + 1:]
+            tail = tails[shared]
             for end in range(shared + 1, n + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    token = word[start:end] if end < n else word[start:] + self.end
-                    if token in ids:
-                        fits = follows.get((last[start], token))
-                        if fits or fits is None and self.can_follow(last[start], token):
-                            break
+                tail += word[end - 1]
+                while tail not in begun:
+                    tail = tail[1:]
+                key = tail if end < n else tail + self.end
+                for size, token in closing.get(key) or self._closing(key):
+                    fits = follows.get((last[end - size], token))
+                    if fits or fits is None and self.can_follow(last[end - size], token):
+                        break
                 else:
                     raise ValueError(f"the vocabulary can't encode {word!r}")
                 last.append(token)
-            tokens, at = [last.pop()], start
+                tails.append(tail)
+            tokens, at = [last.pop()], n - size
+            tails.pop()
             while at:
                 tokens.append(last[at])
                 at -= len(last[at])
@@ -134,8 +151,11 @@ class TrieEncoder:
     def _words(self, chunk: str) -> list[str]:
         """The chunk's words, their bytes spelled as the vocabulary's characters."""
         word, mark = (chunk[:-1], chunk[-1:]) if chunk[-1] in ".,;:!?" else (chunk, "")
-        if word.isalpha() and max(word) < _PLAIN_BELOW:
-            return [word if word.isascii() else "".join([self.spelled[c] for c in word]), *mark]
+        if word.isalpha():
+            if word.isascii():
+                return [word, mark] if mark else [word]
+            if max(word) < _PLAIN_BELOW:
+                return ["".join([self.spelled[c] for c in word]), *mark]
         return [word for word, _ in self.pieces(chunk)]
 
     def _learn(self, chunks: set[str]) -> None:

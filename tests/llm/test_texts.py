@@ -133,6 +133,16 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_only_tokens_that_end_at_a_place_are_tried():
+    encoder = bpe.TrieEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(17)
+    some = {"".join(rng.choices("abcdeinthr", k=rng.randint(1, 12))) for _ in range(300)}
+    want = {w: encoder.merged([*w[:-1], w[-1] + encoder.end]) for w in some}
+    assert encoder.encode_words(some) == want
+    encoder.ids = {}  # what can end at each place is known by now, so the vocabulary isn't searched again
+    assert encoder.encode_words(some) == want
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(7)
     letters = {"xx": "aeioulmnr", "yy": "stkpgdaeu"}
