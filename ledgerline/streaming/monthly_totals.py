@@ -42,15 +42,18 @@ def _newest_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         return
     fetch, places, units, n_lines = state.get if state.exists else (None, b"", "0", 0)
     seen, total = np.frombuffer(places, dtype=np.int64), int(units)
-    for rows in batches:
-        newest = int(rows["fetch"].max())
+    for rows in batches:  # as arrays: most company-months have few lines, and each step on a data frame costs more than they do
+        fetches = rows["fetch"].to_numpy()
+        newest = int(np.nanmax(fetches))
         if fetch is None or newest > fetch:
             fetch, seen, total, n_lines = newest, seen[:0], 0, 0
-        rows = rows[rows["fetch"] == fetch].drop_duplicates("seq")
-        rows = rows[~rows["seq"].isin(seen)]
-        seen = np.concatenate([seen, rows["seq"].to_numpy(dtype=np.int64)])
-        billed = rows[rows["billed"]]
-        total, n_lines = total + sum(billed["units"].tolist()), n_lines + len(billed)
+        at = np.flatnonzero(fetches == fetch)
+        lines, first = np.unique(rows["seq"].to_numpy(dtype=np.int64)[at], return_index=True)
+        new = ~np.isin(lines, seen)
+        seen = np.concatenate([seen, lines[new]])
+        at = at[first[new]]
+        billed = at[rows["billed"].to_numpy()[at]]
+        total, n_lines = total + sum(rows["units"].to_numpy()[billed].tolist()), n_lines + len(billed)
     state.update((fetch, seen.tobytes(), str(total), n_lines))
     if expires:
         state.setTimeoutTimestamp(max(fetch // 1000, state.getCurrentWatermarkMs()) + 1)

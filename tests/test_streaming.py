@@ -3,6 +3,7 @@
 import os
 import random
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from data_dirs import ODD
@@ -91,3 +92,23 @@ def test_streams_read_a_table_stored_as_a_folder_of_files(spark, workdir):
         one, many = (sorted(map(str, job(spark, tables, f"{workdir}/{kind}_{job.__name__}").collect()))
                      for kind, tables in (("one", ODD), ("many", workdir)))
         assert one and one == many
+
+
+def test_lines_that_arrive_again_count_once():
+    """Made-up batches of one company-month; a line without a number is a line too."""
+    class State:
+        exists, hasTimedOut = False, False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def batch(*lines):
+        return pd.DataFrame(lines, columns=["fetch", "seq", "billed", "units"])
+
+    state = State()
+    for rows, want in [(batch((5, 1, True, 10), (5, 1, True, 10), (4, 7, True, 99)), ("10", 1)),
+                       (batch((5, 1, True, 10), (5, None, True, 3), (5, 2, False, 50)), ("13", 2)),
+                       (batch((5, None, True, 3), (5, 3, True, 4)), ("17", 3)),
+                       (batch((6, 1, True, 1)), ("1", 1)), (batch((5, 9, True, 8)), ("1", 1))]:
+        got, = mt._newest_fetch(("4000", None), iter([rows]), state, expires=False)
+        assert (got["units"][0], got["n_lines"][0]) == want
