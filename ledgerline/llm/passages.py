@@ -2,13 +2,17 @@
 
 Each text is sampled for seeds: of every ``WINDOW`` neighbouring runs of ``SEED_WORDS`` words, the one
 with the smallest hash.  Texts that share ``SEED_WORDS + WINDOW - 1`` words in a row share a seed, so
-a passage is found although every eighth word of it was changed.  Every seed is matched with its
-first document only, so a passage in thousands of documents gives one match each and never all pairs.
+a passage is found although every eighth word of it was changed.  At first every seed is matched with
+its first document only, so a passage in thousands of documents gives one match each and never all pairs.
 
 The first document of a seed may hold no more than a part of the passage.  So runs of nearly the
 shortest passage's length are sampled and matched in the same way: any unedited passage holds such a
 run, and the first document with that run holds enough of the passage to be reported.
 
+Later holders can have an edited passage that the first documents of its seeds don't have.  So two seeds
+that lie ``APART`` words from each other are looked up together, and all documents with both are compared,
+except those whose passage was already found in an earlier document: of two such copies neither needs the other.
+
 Within a pair of documents, matches that go forward in both are chained.  A match adds its words, a
 gap costs a part of the words skipped in either text, and a Fenwick tree over the places in the
 first document finds the best match to continue from in logarithmic time.  Between its matches a
@@ -23,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +37,8 @@ from ledgerline.session import stage
 SEED_WORDS = 5
 WINDOW = 3
 LONG_WINDOW = 8  # of so many neighbouring long runs, one is sampled
+APART = range(17, 28)  # a passage with every eighth word changed still has two seeds so far apart
+NEAR = 10  # and one after at most so many words
 GAP_COST = 0.25  # for each word skipped in either text
 REACH = 16  # words by which each end of a chain can be extended
 
@@ -114,6 +121,33 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     return found
 
 
+def seed_pairs(seed: np.ndarray, place: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and both places of seeds ``APART`` words from each other; each document's keys once, by document.
+
+    The upper half of a place numbers its document.  All seeds given occur in another document.  Only stretches that
+    are long enough for a passage count, and of the two seeds one that ``several`` other documents have.
+    """
+    if not len(place):
+        return place, place, place
+    order = np.argsort(place)
+    seed, place, several = seed[order].astype(np.int64), place[order], several[order]
+    cuts = np.flatnonzero(np.diff(place) > NEAR) + 1
+    first, last = np.append(0, cuts), np.append(cuts, len(place)) - 1
+    dense = np.repeat(place[last] - place[first] >= APART[0], last - first + 1)
+    seed, place, several = seed[dense], place[dense], several[dense]
+    low, high = np.searchsorted(place, place + APART[0]), np.searchsorted(place, place + APART[-1], side="right")
+    n = high - low
+    a = np.repeat(np.arange(len(place)), n)
+    b = np.arange(len(a)) + np.repeat(low - np.cumsum(n) + n, n)
+    wanted = several[a] | several[b]
+    a, b = a[wanted], b[wanted]
+    keys, docs = (seed[a] << 32) ^ seed[b], place[a] >> 32
+    order = np.lexsort((keys, docs))
+    keys, docs, a, b = keys[order], docs[order], a[order], b[order]
+    new = np.append(True, (np.diff(keys) != 0) | (np.diff(docs) != 0))[:len(keys)]
+    return keys[new], place[a[new]], place[b[new]]
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the words before each listed place, nearest first, and of those after it."""
     for batch in batches:
@@ -137,18 +171,104 @@ def extension(here: np.ndarray, there: np.ndarray) -> tuple[int, int]:
     return by, int(equal[:by].sum())
 
 
+PLACES = ["doc_id", "source_id", "start", "stop", "source_start", "source_stop"]
+
+
+def _chained(doc: int, source: int, here: np.ndarray, there: np.ndarray, least: int) -> list[tuple[int, ...]]:
+    """Places of the chains of ``least`` words or more between two documents, and their words in matches."""
+    rows = []
+    for chain in chains(here, there):
+        x, y = here[chain], there[chain]
+        if int(x[-1] - x[0]) + SEED_WORDS >= least:
+            matched = int(np.minimum(np.minimum(np.diff(x), np.diff(y)), SEED_WORDS).sum()) + SEED_WORDS
+            rows.append((doc, source, int(x[0]), int(x[-1]) + SEED_WORDS, int(y[0]), int(y[-1]) + SEED_WORDS, matched))
+    return rows
+
+
+def _first_linker(long_words: int, min_words: int, least: int):
+    """Chains with the first documents of a document's seeds, then its pairs of seeds.
+
+    A pair's ``source_id`` is the earlier document in which its passage was found, or else its own document.
+    """
+    def chained(docs: np.ndarray, of: np.ndarray, source: np.ndarray, here: np.ndarray, there: np.ndarray) -> Iterator[tuple]:
+        order = np.lexsort((source, of))
+        of, source, here, there = of[order], source[order], here[order], there[order]
+        starts = np.flatnonzero(np.append(True, (np.diff(source) != 0) | (np.diff(of) != 0)))
+        begin = np.where(here < 0, ~here, here)
+        end = begin + np.where(here < 0, long_words, SEED_WORDS)
+        enough = np.maximum.reduceat(end, starts) - np.minimum.reduceat(begin, starts) >= least
+        for x, y in zip(starts[enough].tolist(), np.append(starts[1:], len(here))[enough].tolist(), strict=True):
+            for row in _chained(int(docs[of[x]]), int(source[x]), *_as_seeds(here[x:y], there[x:y], long_words), least):
+                yield int(of[x]), row
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+            docs, lists = part.column(0).to_numpy(), part.column(1)
+            of = np.repeat(np.arange(len(docs)), pc.list_value_length(lists).to_numpy())
+            source, place, there, seed, several = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+            earlier, short = source < docs[of], place >= 0
+            found = list(chained(docs, of[earlier], source[earlier], place[earlier], there[earlier])) if earlier.any() else []
+            keys, a, b = seed_pairs(seed[short], (of[short] << 32) + place[short], several[short])
+            copied = np.sort((of[~short] << 32) + ~place[~short])
+            if len(copied):  # what lies within a copied run is found through the run's first document
+                run = copied[np.maximum(np.searchsorted(copied, a, side="right") - 1, 0)]
+                own = (a < run) | (b + SEED_WORDS > run + long_words)
+                keys, a, b = keys[own], a[own], b[own]
+            of = a >> 32
+            a, b, found_in = a - (of << 32), b - (of << 32), docs[of]
+            for i, (_, earlier_doc, x0, x1, *_) in found:
+                if x1 - x0 >= min_words:
+                    x, y = np.searchsorted(of, (i, i + 1))
+                    found_in[x:y][(a[x:y] >= x0) & (b[x:y] + SEED_WORDS <= x1)] = earlier_doc
+            none = pa.nulls(len(keys), pa.int64())
+            pairs = [*map(pa.array, (docs[of], found_in, a, b)), none, none, none, pa.array(keys)]
+            linked = [*(pa.array([row[i] for _, row in found], pa.int64()) for i in range(7)), pa.nulls(len(found), pa.int64())]
+            yield pa.record_batch([pa.concat_arrays(c) for c in zip(linked, pairs, strict=True)], names=[*PLACES, "matched", "key"])
+    return link
+
+
+def _later_linker(least: int):
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, source, cell in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                a, b, there_a, there_b = (cell.values.field(i).to_numpy() for i in range(4))
+                here, there = np.unique(np.stack((np.append(a, b), np.append(there_a, there_b))), axis=1)
+                rows += _chained(doc, source, here, there, least)
+            yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], names=[*PLACES, "matched"])
+    return link
+
+
+def _later_holders(pairs: DataFrame) -> DataFrame:
+    """Places that two documents have in common, by document and earlier document.
+
+    One of the two has its passage from no earlier document, so a group of copies is never compared with itself.
+    """
+    same_key = Window.partitionBy("key")
+    shared = (pairs.withColumns({"low": F.min("doc_id").over(same_key), "high": F.max("doc_id").over(same_key)})
+              .filter("low < high").select("key", F.struct(F.col("doc_id").alias("id"), F.col("source_id").alias("found_in"),
+                                                           F.col("start").alias("a"), F.col("stop").alias("b")).alias("x")))
+    other = shared.withColumnRenamed("x", "y")
+    return (shared.filter("x.found_in = x.id").join(other, "key")
+            .filter("x.id > y.id or x.id < y.id and y.found_in < y.id")
+            .select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).filter("x.found_in != y.id")
+            .groupBy(F.col("x.id").alias("doc_id"), F.col("y.id").alias("source_id"))
+            .agg(F.collect_list(F.struct("x.a", "x.b", F.col("y.a").alias("there_a"), F.col("y.b").alias("there_b"))).alias("places")))
+
+
 def _extender(min_words: int):
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             rows = []
-            for doc, source, x0, x1, y0, y1, matched, before, after, before_there, after_there in zip(*columns, strict=True):
+            for doc, source, x0, x1, y0, y1, matched, later, before, after, before_there, after_there in zip(*columns, strict=True):
                 (left, more), (right, most) = extension(before, before_there), extension(after, after_there)
                 x0, x1, y0, y1 = x0 - left, x1 + right, y0 - left, y1 + right
                 if x1 - x0 >= min_words:
-                    rows.append((doc, source, x0, x1, y0, y1, (matched + more + most) / max(x1 - x0, y1 - y0)))
-            yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64() if i < 6 else pa.float64()) for i in range(7)],
-                                  names=["doc_id", "source_id", "start", "stop", "source_start", "source_stop", "similarity"])
+                    rows.append((doc, source, x0, x1, y0, y1, (matched + more + most) / max(x1 - x0, y1 - y0), later))
+            kinds = [pa.int64()] * 6 + [pa.float64(), pa.bool_()]
+            yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                                  names=[*PLACES, "similarity", "later"])
     return extend
 
 
@@ -166,38 +286,30 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     listed = texts.filter("doc_id is not null").mapInArrow(_seed_lister(long_words), "doc_id long, seed long, place int")
     same_seed = Window.partitionBy("seed")  # one shuffle serves all three
     source_place = F.min(F.when(F.col("doc_id") == F.col("source_id"), F.col("place"))).over(same_seed)
+    between = F.max(F.when(F.col("doc_id") < F.col("last_id"), F.col("doc_id"))).over(same_seed)
     matches = (listed.withColumns({"source_id": F.min("doc_id").over(same_seed), "last_id": F.max("doc_id").over(same_seed)})
-               .filter("source_id < last_id").withColumn("source_place", source_place)
-               .filter("doc_id > source_id").groupBy("doc_id")
-               .agg(F.collect_list(F.struct("source_id", "place", "source_place")).alias("matches")))
+               .filter("source_id < last_id").withColumns({"source_place": source_place, "several": between > F.col("source_id")})
+               .filter("doc_id > source_id or place >= 0").withColumn("seed", F.expr("cast(seed & 2147483647 as int)")).groupBy("doc_id")
+               .agg(F.collect_list(F.struct("source_id", "place", "source_place", "seed", "several")).alias("matches")))
     least = min_words - 2 * REACH
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, cell in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                source, here, there = (cell.values.field(i).to_numpy() for i in range(3))
-                for s in np.unique(source):
-                    a, b = _as_seeds(here[source == s], there[source == s], long_words)
-                    for chain in chains(a, b) if a.max() - a.min() + SEED_WORDS >= least else ():
-                        x, y = a[chain], b[chain]
-                        if int(x[-1] - x[0]) + SEED_WORDS >= least:
-                            matched = int(np.minimum(np.minimum(np.diff(x), np.diff(y)), SEED_WORDS).sum()) + SEED_WORDS
-                            rows.append((doc, int(s), int(x[0]), int(x[-1]) + SEED_WORDS, int(y[0]), int(y[-1]) + SEED_WORDS, matched))
-            names = ["doc_id", "source_id", "start", "stop", "source_start", "source_stop", "matched"]
-            yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], names=names)
-
-    columns = ["doc_id", "source_id", "start", "stop", "source_start", "source_stop"]
-    linked = stage(matches.mapInArrow(link, ", ".join(f"{c} long" for c in [*columns, "matched"])), "chains")
+    columns = ", ".join(f"{c} long" for c in [*PLACES, "matched"])
+    first = stage(matches.mapInArrow(_first_linker(long_words, min_words, least), columns + ", key long"), "chains", free_shuffles=True)
+    later = _later_holders(first.filter("key is not null")).mapInArrow(_later_linker(least), columns)
+    linked = (first.filter("key is null").drop("key").withColumn("later", F.lit(False))
+              .union(stage(later, "later_chains", free_shuffles=True).withColumn("later", F.lit(True))))
     places = (linked.select("doc_id", "start", "stop")
               .union(linked.select("source_id", "source_start", "source_stop")).distinct()
               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("places")))
     around = stage(texts.join(places, "doc_id").select("doc_id", "text", "places")
                    .mapInArrow(_surroundings, "id long, from long, to long, before array<long>, after array<long>")
-                   .dropDuplicates(["id", "from", "to"]), "surroundings")
+                   .dropDuplicates(["id", "from", "to"]), "surroundings", free_shuffles=True)
     there = around.select(*[F.col(c).alias(f"{c}_there") for c in around.columns])
     ends = (linked.join(around, [F.col("doc_id") == F.col("id"), F.col("start") == F.col("from"), F.col("stop") == F.col("to")])
             .join(there, [F.col("source_id") == F.col("id_there"), F.col("source_start") == F.col("from_there"),
                           F.col("source_stop") == F.col("to_there")])
-            .select(*columns, "matched", "before", "after", "before_there", "after_there"))
-    return ends.mapInArrow(_extender(min_words), ", ".join(f"{c} long" for c in columns) + ", similarity double")
+            .select(*PLACES, "matched", "later", "before", "after", "before_there", "after_there"))
+    found = ends.mapInArrow(_extender(min_words), ", ".join(f"{c} long" for c in PLACES) + ", similarity double, later boolean")
+    known = F.collect_list(F.when(~F.col("later"), F.struct("start", "stop"))).over(Window.partitionBy("doc_id", "source_id"))
+    return (found.withColumn("known", known)
+            .filter(~F.col("later") | ~F.exists("known", lambda x: (x["start"] < F.col("stop")) & (F.col("start") < x["stop"])))
+            .select(*PLACES, "similarity"))

@@ -120,6 +120,19 @@ def test_edited_passages_match_a_comparison_of_all_pairs(spark):
     assert len(want) == 15 and {(r.doc_id, r.source_id) for r in got} == want
 
 
+def test_edited_passages_of_later_holders_are_found(spark):
+    rng = random.Random(17)
+    docs = []  # made-up words; older documents hold all parts of each passage, but too short ones to be reported
+    for _ in range(4):
+        shared = words(rng, 64, "abcdefghijklmnop")
+        edited = ["changed" + str(rng.random()) if i % 8 == 7 else w for i, w in enumerate(shared)]
+        for middle in (*(shared[i:i + 16] for i in range(0, 64, 8)), shared, edited):
+            docs.append(words(rng, 30, "abcdefghijklmnop") + middle + words(rng, 30, "abcdefghijklmnop"))
+    want = {(b, a) for b in range(len(docs)) for a in range(b) if longest_alike(docs[a], docs[b]) >= 50}
+    got = passages.shared_passages(table(spark, [" ".join(d) for d in docs])).collect()
+    assert len(want) == 4 and sorted((r.doc_id, r.source_id) for r in got) == sorted(want)
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(5)
